@@ -22,6 +22,16 @@ from postlens.operators.keyed import join_on_keys
 DEFAULT_BUCKETS = 1024
 SKETCH_ACCURACY = 10_000
 
+# Distinct values of one group that a single task may sort or hold in a map.
+# Groups are measured first; only above this bound is the bucketed form used.
+MAX_VALUES_PER_TASK = 2_000_000
+
+
+def largest_group(per_value: DataFrame, by: Sequence[str]) -> int:
+    """Rows of the largest group of a one-row-per-distinct-value table (one small job)."""
+    row = per_value.groupBy(*by).agg(F.count(F.lit(1)).alias("_d")).agg(F.max("_d")).first()
+    return int(row[0] or 0)
+
 
 def _count_below(edges: Column, value: Column, size: int) -> Column:
     """Number of sorted ``edges`` below ``value``, by binary search.
@@ -59,8 +69,13 @@ def with_rank_offsets(
     ranked rows (with ``_bucket``) and the bucket table (``by``, ``_bucket``,
     ``_bucket_weight``, ``_bucket_before``), which lets callers find the
     bucket holding a given position without scanning values.
+
+    Groups whose distinct values fit one task (checked first) are ranked
+    with one window per group; larger ones go through the buckets.
     """
     by = list(by)
+    if largest_group(per_value, by) <= MAX_VALUES_PER_TASK:
+        return _ranked_in_one_task(per_value, value, weight, by)
     probs = [i / buckets for i in range(1, buckets)]
     edges = per_value.groupBy(*by).agg(
         F.percentile_approx(value, probs, SKETCH_ACCURACY).alias("_edges")
@@ -92,3 +107,18 @@ def with_rank_offsets(
         "_bucket_before", "_local_before"
     )
     return ranked, bucket_table
+
+
+def _ranked_in_one_task(
+    per_value: DataFrame, value: str, weight: str, by: list[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Same result when every group's distinct values fit one task: a single
+    window per group, and one bucket per group."""
+    order = Window.partitionBy(*by).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    ranked = per_value.withColumns(
+        {"_bucket": F.lit(0), "before": F.coalesce(F.sum(weight).over(order), F.lit(0))}
+    )
+    bucket_table = per_value.groupBy(*by).agg(F.sum(weight).alias("_bucket_weight")).withColumns(
+        {"_bucket": F.lit(0), "_bucket_before": F.lit(0).cast("bigint")}
+    )
+    return ranked, bucket_table

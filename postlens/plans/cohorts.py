@@ -200,3 +200,78 @@ def run_cohort_summary(spark: SparkSession, tables: str) -> DataFrame:
 def cohort_columns() -> Sequence[str]:
     """Columns of a balanced-cohort table."""
     return COHORTS.fieldNames()
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of what the jobs return, over ``post_features``.
+
+MEAN_LABELS_SQL = """
+WITH m AS (SELECT avg(score) AS mean_score FROM post_features)
+SELECT id, subreddit, score,
+  CASE WHEN score > mean_score THEN 'above' ELSE 'below' END AS cohort, mean_score
+FROM post_features, m
+"""
+
+MEAN_SPLIT_COUNTS_SQL = """
+WITH m AS (SELECT avg(score) AS mean_score FROM post_features)
+SELECT count(*) AS total_rows,
+  count(*) FILTER (WHERE score > mean_score) AS above_rows,
+  count(*) FILTER (WHERE score <= mean_score) AS below_rows,
+  count(*) FILTER (WHERE score > mean_score) + count(*) FILTER (WHERE score <= mean_score) = count(*) AS conserved
+FROM post_features, m
+"""
+
+BALANCED_COHORTS_SQL = """
+WITH m AS (SELECT avg(score) AS mean_score FROM post_features),
+k AS (SELECT count(*) AS n FROM post_features, m WHERE score > mean_score),
+below AS (
+  SELECT p.*, row_number() OVER (ORDER BY md5('sample:42:' || id), id) AS rn
+  FROM post_features p, m WHERE score <= mean_score
+)
+SELECT p.*, 'above' AS cohort FROM post_features p, m WHERE score > mean_score
+UNION ALL
+SELECT below.* EXCLUDE (rn), 'below' AS cohort FROM below, k WHERE rn <= k.n
+"""
+
+SHARED_AUTHORS_SQL = f"""
+WITH b AS ({BALANCED_COHORTS_SQL})
+SELECT author FROM b WHERE author <> '[deleted]'
+GROUP BY author
+HAVING count(*) FILTER (WHERE cohort = 'above') > 0 AND count(*) FILTER (WHERE cohort = 'below') > 0
+"""
+
+WITHOUT_SHARED_AUTHORS_SQL = f"""
+WITH b AS ({BALANCED_COHORTS_SQL}), s AS ({SHARED_AUTHORS_SQL})
+SELECT * FROM b WHERE author <> '[deleted]' AND author NOT IN (SELECT author FROM s)
+"""
+
+ACTIVE_SPLIT_COUNTS_SQL = f"""
+WITH b AS ({BALANCED_COHORTS_SQL}),
+c AS (
+  SELECT count(*) FILTER (WHERE cohort = 'above') AS above_rows,
+    count(*) FILTER (WHERE cohort = 'above' AND hour BETWEEN 9 AND 17) AS active_rows,
+    count(*) FILTER (WHERE cohort = 'above' AND NOT hour BETWEEN 9 AND 17) AS other_rows,
+    count(*) FILTER (WHERE cohort = 'above' AND hour BETWEEN 9 AND 17 AND day_of_week BETWEEN 2 AND 6) AS working_rows,
+    count(*) FILTER (WHERE cohort = 'below') AS below_rows
+  FROM b
+)
+SELECT *, active_rows + other_rows = above_rows AS conserved, active_rows + other_rows = below_rows AS balanced FROM c
+"""
+
+COHORT_SUMMARY_SQL = f"""
+WITH m AS (SELECT avg(score) AS mean_score FROM post_features),
+b AS ({BALANCED_COHORTS_SQL}),
+g AS (
+  SELECT CASE WHEN score > mean_score THEN 'above' ELSE 'below_all' END AS group_name, score, title_length
+  FROM post_features, m
+  UNION ALL
+  SELECT 'below_sampled', score, title_length FROM b WHERE cohort = 'below'
+),
+l AS (
+  SELECT group_name, 'score' AS measure, CAST(score AS DOUBLE) AS v FROM g
+  UNION ALL SELECT group_name, 'title_length', CAST(title_length AS DOUBLE) FROM g
+)
+SELECT group_name, measure, count(v) AS n, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min,
+  quantile_cont(v, 0.25) AS p25, quantile_cont(v, 0.5) AS p50, quantile_cont(v, 0.75) AS p75, max(v) AS max
+FROM l GROUP BY group_name, measure
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from postlens.operators.histograms import histogram, histogram_2d, kernel_density
 from postlens.operators.keyed import attach_group_stats
+from postlens.plans.profile import histogram_sql
 from postlens.sources.tables import read_table
 
 RESIDUAL_BINS = 30
@@ -105,3 +106,28 @@ def run_residual_density(spark: SparkSession, tables: str) -> DataFrame:
 
 def run_residual_diagnostics(spark: SparkSession, tables: str) -> DataFrame:
     return residual_diagnostics(_predictions(spark, tables))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of what the diagnostics return, over ``score_predictions``.
+
+RESIDUAL_HISTOGRAM_SQL = histogram_sql(
+    "SELECT CAST(score AS DOUBLE) - prediction AS v FROM score_predictions", [], 30
+)
+
+PREDICTION_ERRORS_SQL = """
+SELECT count(*) AS n, sqrt(avg((prediction - score) * (prediction - score))) AS rmse,
+  avg(abs(prediction - score)) AS mae, avg(score - prediction) AS mean_residual
+FROM score_predictions
+"""
+
+RESIDUAL_DENSITY_SQL = """
+WITH r AS (SELECT CAST(score AS DOUBLE) - prediction AS v FROM score_predictions),
+s AS (
+  SELECT count(*) AS n, stddev_samp(v) AS sd, min(v) AS lo, max(v) AS hi FROM r
+  HAVING count(*) >= 2 AND stddev_samp(v) > 0
+),
+p AS (SELECT CAST(i AS INTEGER) AS point, lo + i * (hi - lo) / 199.0 AS x, sd * pow(n, -0.2) AS h, n FROM s, range(0, 200) t(i))
+SELECT point, x, sum(exp(-0.5 * ((x - v) / h) * ((x - v) / h))) / (n * h * sqrt(2 * pi())) AS density
+FROM p, r GROUP BY point, x, h, n
+"""

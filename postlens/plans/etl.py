@@ -236,3 +236,63 @@ def run_dump_to_features(spark: SparkSession, tables: str) -> DataFrame:
     """The whole job from the ``dump_lines`` text to the feature table."""
     lines = read_table(spark, tables, "dump_lines")
     return dump_to_features_job(spark, lines, new_run_folder(spark, "dump_to_features"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of what the stages return, over tables registered under
+# their names; the tests compare the Spark jobs with them. DuckDB's Sunday
+# is 0, and its decimal-to-integer cast rounds, hence trunc and +1.
+
+STUDY_SUBSET_SQL = """
+SELECT * FROM submissions
+WHERE subreddit IN ('AskReddit', 'Jokes', 'Showerthoughts') AND year = 2019
+"""
+
+STUDY_COMMENTS_SQL = """
+SELECT * FROM post_comments
+WHERE subreddit IN ('AskReddit', 'Jokes', 'Showerthoughts') AND year = 2019
+"""
+
+CLEANED_POSTS_SQL = f"""
+WITH extracted AS ({STUDY_SUBSET_SQL}),
+parsed AS (
+  SELECT *, try_cast(trunc(try_cast(created_utc AS DECIMAL(38, 9))) AS BIGINT) AS c0 FROM extracted
+),
+ranged AS (
+  SELECT *,
+    CASE WHEN c0 BETWEEN -62135596800 AND 253402300799 THEN c0 END AS created_on,
+    CASE WHEN retrieved_on BETWEEN -62135596800 AND 253402300799 THEN retrieved_on END AS r_ok
+  FROM parsed
+)
+SELECT id, created_on, retrieved_on,
+  strftime(make_timestamp(created_on * 1000000), '%Y-%m-%d %H:%M:%S') AS created_timestamp,
+  strftime(make_timestamp(r_ok * 1000000), '%Y-%m-%d %H:%M:%S') AS retrieved_timestamp,
+  CAST(floor(r_ok / 86400.0) - floor(created_on / 86400.0) AS INTEGER) AS age,
+  year, month, subreddit, author, over_18, gilded, archived, quarantine, stickied,
+  num_comments, score, title, selftext
+FROM ranged
+WHERE created_on IS NOT NULL AND r_ok IS NOT NULL AND year IS NOT NULL AND month IS NOT NULL
+  AND subreddit IS NOT NULL AND author IS NOT NULL AND over_18 IS NOT NULL AND gilded IS NOT NULL
+  AND archived IS NOT NULL AND quarantine IS NOT NULL AND stickied IS NOT NULL
+  AND num_comments IS NOT NULL AND score IS NOT NULL AND title IS NOT NULL AND selftext IS NOT NULL
+"""
+
+AUTHOR_POST_COUNTS_SQL = f"""
+WITH cleaned AS ({CLEANED_POSTS_SQL})
+SELECT subreddit, author, count(*) AS post_count FROM cleaned GROUP BY subreddit, author
+"""
+
+FEATURE_TABLE_SQL = f"""
+WITH cleaned AS ({CLEANED_POSTS_SQL}),
+timed AS (SELECT *, make_timestamp(created_on * 1000000) AS ts FROM cleaned)
+SELECT id, created_on, age, year, month,
+  CAST(dayofmonth(ts) AS INTEGER) AS day,
+  CAST(hour(ts) AS INTEGER) AS hour,
+  CAST(dayofweek(ts) + 1 AS INTEGER) AS day_of_week,
+  subreddit, author,
+  count(*) OVER (PARTITION BY subreddit, author) AS post_count,
+  CAST(over_18 AS INTEGER) AS over_18, gilded, CAST(archived AS INTEGER) AS archived,
+  CAST(quarantine AS INTEGER) AS quarantine, CAST(stickied AS INTEGER) AS stickied,
+  num_comments, score, CAST(length(title) AS INTEGER) AS title_length, title, selftext
+FROM timed
+"""

@@ -244,3 +244,126 @@ def run_active_hours_score_histograms(spark: SparkSession, tables: str) -> DataF
 
 def run_scatter_densities(spark: SparkSession, tables: str) -> DataFrame:
     return scatter_densities(_features(spark, tables))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of what the summaries return, over ``post_features``.
+
+TIER_LABELS_SQL = """
+SELECT id, subreddit, score, 'le_70' AS tier FROM post_features WHERE score <= 70
+UNION ALL SELECT id, subreddit, score, 'gt_70' FROM post_features WHERE score > 70
+UNION ALL SELECT id, subreddit, score, 'gt_7990' FROM post_features WHERE score > 7990
+"""
+
+FEATURE_SUMMARY_SQL = """
+WITH l AS (
+  UNPIVOT (
+    SELECT CAST(created_on AS DOUBLE) AS created_on, CAST(age AS DOUBLE) AS age,
+      CAST(year AS DOUBLE) AS year, CAST(month AS DOUBLE) AS month, CAST(day AS DOUBLE) AS day,
+      CAST(hour AS DOUBLE) AS hour, CAST(day_of_week AS DOUBLE) AS day_of_week,
+      CAST(post_count AS DOUBLE) AS post_count, CAST(over_18 AS DOUBLE) AS over_18,
+      CAST(gilded AS DOUBLE) AS gilded, CAST(archived AS DOUBLE) AS archived,
+      CAST(quarantine AS DOUBLE) AS quarantine, CAST(stickied AS DOUBLE) AS stickied,
+      CAST(num_comments AS DOUBLE) AS num_comments, CAST(score AS DOUBLE) AS score,
+      CAST(title_length AS DOUBLE) AS title_length
+    FROM post_features
+  ) ON COLUMNS(*) INTO NAME measure VALUE v
+)
+SELECT measure, count(v) AS n, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min,
+  quantile_cont(v, 0.25) AS p25, quantile_cont(v, 0.5) AS p50, quantile_cont(v, 0.75) AS p75, max(v) AS max
+FROM l GROUP BY measure
+"""
+
+COMMUNITY_HOUR_SUMMARY_SQL = """
+SELECT subreddit, hour, count(*) AS n, avg(score) AS mean, stddev_samp(score) AS std,
+  CAST(min(score) AS DOUBLE) AS min, quantile_cont(score, 0.25) AS p25, quantile_cont(score, 0.5) AS p50,
+  quantile_cont(score, 0.75) AS p75, CAST(max(score) AS DOUBLE) AS max
+FROM post_features GROUP BY subreddit, hour
+"""
+
+SCORE_QUANTILES_SQL = """
+SELECT subreddit, count(*) AS n, quantile_cont(score, 0.99) AS q99, quantile_cont(score, 0.999) AS q999
+FROM post_features GROUP BY subreddit
+UNION ALL
+SELECT NULL, count(*), quantile_cont(score, 0.99), quantile_cont(score, 0.999) FROM post_features
+"""
+
+SCORE_SKEW_SQL = """
+WITH t AS (
+  SELECT 'all' AS tier, score, num_comments FROM post_features
+  UNION ALL SELECT 'le_70', score, num_comments FROM post_features WHERE score <= 70
+  UNION ALL SELECT 'gt_70', score, num_comments FROM post_features WHERE score > 70
+  UNION ALL SELECT 'gt_7990', score, num_comments FROM post_features WHERE score > 7990
+),
+l AS (
+  SELECT tier, 'score' AS measure, CAST(score AS DOUBLE) AS v FROM t
+  UNION ALL SELECT tier, 'num_comments', CAST(num_comments AS DOUBLE) FROM t
+),
+s AS (
+  SELECT tier, measure, count(v) AS n, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min,
+    quantile_cont(v, 0.25) AS p25, quantile_cont(v, 0.5) AS p50, quantile_cont(v, 0.75) AS p75,
+    max(v) AS max, quantile_cont(v, 0.99) AS q99, quantile_cont(v, 0.999) AS q999
+  FROM l GROUP BY tier, measure
+),
+grid AS (
+  SELECT * FROM (VALUES ('all'), ('le_70'), ('gt_70'), ('gt_7990')) a(tier),
+    (VALUES ('score'), ('num_comments')) b(measure)
+)
+SELECT grid.tier, grid.measure, coalesce(s.n, 0) AS n, mean, std, min, p25, p50, p75, max, q99, q999
+FROM grid LEFT JOIN s ON grid.tier = s.tier AND grid.measure = s.measure
+"""
+
+
+def histogram_sql(values_sql: str, group_cols: list[str], bins: int) -> str:
+    """DuckDB statement of an equal-width histogram of ``v`` per group over a
+    query with columns ``group_cols`` and ``v``."""
+    g = ", ".join(group_cols)
+    gsel = (g + ", ") if group_cols else ""
+    join = " AND ".join([f"d.{c} IS NOT DISTINCT FROM s.{c}" for c in group_cols]) or "TRUE"
+    join_c = " AND ".join([f"c.{c} IS NOT DISTINCT FROM b.{c}" for c in group_cols] + ["c.bin = b.bin"])
+    gb = f"GROUP BY {g}" if group_cols else ""
+    inner_edges = " + ".join(
+        [f"CASE WHEN d.v >= s.lo + {i} * s.w THEN 1 ELSE 0 END" for i in range(1, bins)]
+    ) or "0"
+    bsel = ", ".join([f"s.{c}" for c in group_cols])
+    return f"""
+WITH d AS (SELECT {gsel}CAST(v AS DOUBLE) AS v FROM ({values_sql}) x WHERE v IS NOT NULL AND NOT isnan(CAST(v AS DOUBLE))),
+r AS (SELECT {gsel}min(v) AS mn, max(v) AS mx FROM d {gb}),
+s AS (
+  SELECT {gsel}CASE WHEN mn = mx THEN mn - 0.5 ELSE mn END AS lo,
+    (CASE WHEN mn = mx THEN mx + 0.5 ELSE mx END - CASE WHEN mn = mx THEN mn - 0.5 ELSE mn END) / {float(bins)} AS w
+  FROM r
+),
+c AS (
+  SELECT {', '.join(['d.' + c for c in group_cols]) + ', ' if group_cols else ''}({inner_edges}) AS bin, count(*) AS n
+  FROM d JOIN s ON {join} GROUP BY ALL
+),
+b AS (SELECT {bsel + ', ' if group_cols else ''}s.lo, s.w, CAST(i AS INTEGER) AS bin FROM s, range(0, {bins}) t(i))
+SELECT {', '.join(['b.' + c for c in group_cols]) + ', ' if group_cols else ''}b.bin, b.lo + b.bin * b.w AS bin_lo,
+  b.lo + (b.bin + 1) * b.w AS bin_hi, coalesce(c.n, 0) AS n
+FROM b LEFT JOIN c ON {join_c}
+"""
+
+
+SCORE_COMMENT_HISTOGRAMS_SQL = histogram_sql(
+    """SELECT 'score' AS measure, CASE WHEN score + 1 > 0 THEN log10(score + 1) END AS v FROM post_features
+    UNION ALL SELECT 'num_comments', CASE WHEN num_comments + 1 > 0 THEN log10(num_comments + 1) END FROM post_features""",
+    ["measure"],
+    10,
+)
+
+COHORT_SCORE_HISTOGRAMS_SQL = histogram_sql(
+    """SELECT CASE WHEN score > (SELECT avg(score) FROM post_features) THEN 'above' ELSE 'below' END AS cohort,
+    score AS v FROM post_features""",
+    ["cohort"],
+    10,
+)
+
+TIER_SCORE_HISTOGRAMS_SQL = histogram_sql(
+    """SELECT 'gt_70' AS tier, 'raw' AS scale, CAST(score AS DOUBLE) AS v FROM post_features WHERE score > 70
+    UNION ALL SELECT 'gt_70', 'log10', log10(score) FROM post_features WHERE score > 70
+    UNION ALL SELECT 'gt_7990', 'raw', CAST(score AS DOUBLE) FROM post_features WHERE score > 7990
+    UNION ALL SELECT 'gt_7990', 'log10', log10(score) FROM post_features WHERE score > 7990""",
+    ["tier", "scale"],
+    10,
+)
