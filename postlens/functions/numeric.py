@@ -30,16 +30,15 @@ def _erfc_nonnegative(x: Column) -> Column:
 
     Below 2 it uses the power series of erf (Abramowitz and Stegun 7.1.6);
     from 2 on, the continued fraction of erfc (7.1.14), which keeps full
-    relative precision far into the tail where ``1 - erf`` would be 0.
+    relative precision far into the tail where ``1 - erf`` would be 0. Both
+    are folded over k = 60..1 with ``aggregate``, which keeps the expression
+    small however many terms are used.
     """
+    ks = F.sequence(F.lit(_ERFC_TERMS), F.lit(1), F.lit(-1))
     two_x2 = F.lit(2.0) * x * x
-    series = F.lit(1.0)
-    for k in range(_ERFC_TERMS, 0, -1):
-        series = F.lit(1.0) + series * two_x2 / F.lit(2.0 * k + 1.0)
+    series = F.aggregate(ks, F.lit(1.0), lambda acc, k: F.lit(1.0) + acc * two_x2 / (F.lit(2.0) * k + 1.0))
     small = F.lit(1.0) - F.lit(2.0 / math.sqrt(math.pi)) * x * F.exp(-x * x) * series
-    fraction = x
-    for k in range(_ERFC_TERMS, 0, -1):
-        fraction = x + F.lit(k / 2.0) / fraction
+    fraction = F.aggregate(ks, x, lambda acc, k: x + (k / F.lit(2.0)) / acc)
     large = F.exp(-x * x) / (F.lit(math.sqrt(math.pi)) * fraction)
     return F.when(x < 2.0, small).otherwise(large)
 

@@ -92,7 +92,8 @@ def mann_whitney_u(
         ).alias("z"),
         F.col("_var"),
     )
+    stats = stats.withColumn("_x", F.col("z") / F.lit(math.sqrt(2.0)))
     p = F.when(F.col("u1").isNull(), F.lit(None).cast("double")).when(
         F.col("z").isNull(), F.lit(1.0)
-    ).otherwise(F.least(F.lit(1.0), erfc(F.col("z") / F.lit(math.sqrt(2.0)))))
+    ).otherwise(F.least(F.lit(1.0), erfc(F.col("_x"))))
     return stats.select(*by, "n1", "n2", "u1", "z", p.alias("p_value"))

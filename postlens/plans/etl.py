@@ -17,7 +17,14 @@ from pyspark.sql import functions as F
 from postlens.defaults import STUDY_COMMUNITIES, STUDY_YEAR
 from postlens.functions.numeric import flags_to_int
 from postlens.functions.text import code_point_length
-from postlens.functions.time import age_in_days, calendar_parts, format_utc, parse_epoch_seconds
+from postlens.functions.time import (
+    MAX_EPOCH,
+    MIN_EPOCH,
+    age_in_days,
+    calendar_parts,
+    format_utc,
+    parse_epoch_seconds,
+)
 from postlens.operators.filters import drop_incomplete, filter_communities, filter_year
 from postlens.operators.keyed import attach_key_counts
 from postlens.runtime import new_run_folder
@@ -68,14 +75,19 @@ def clean_posts(extracted: DataFrame, tz: str = "UTC") -> DataFrame:
         "year", "month", "subreddit", "author", "over_18", "gilded", "archived",
         "quarantine", "stickied", "num_comments", "score", "title", "selftext",
     )
-    posts = posts.withColumns(
+    # The derived columns are NULL exactly when their inputs are NULL or out
+    # of range, so checking the inputs first drops the same rows without
+    # computing the text times and ages twice.
+    required = [c for c in CLEANED_REQUIRED if c not in ("created_timestamp", "retrieved_timestamp", "age")]
+    complete = drop_incomplete(posts, required).where(F.col("retrieved_on").between(MIN_EPOCH, MAX_EPOCH))
+    complete = complete.withColumns(
         {
             "created_timestamp": format_utc("created_on", tz),
             "retrieved_timestamp": format_utc("retrieved_on", tz),
             "age": age_in_days("retrieved_on", "created_on", tz),
         }
     )
-    return drop_incomplete(posts.select(*CLEANED.fieldNames()), CLEANED_REQUIRED)
+    return complete.select(*CLEANED.fieldNames())
 
 
 def author_post_counts(cleaned: DataFrame) -> DataFrame:
