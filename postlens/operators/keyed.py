@@ -85,8 +85,8 @@ def attach_key_stats(
     with at least ``hot_threshold`` rows (the largest ``max_hot_keys`` of
     them: a bounded table) are joined by broadcast. In the shuffle join of
     all other keys, hot rows get a NULL join key and a spread value, so they
-    match nothing there and scatter over ``spread`` partitions instead of
-    meeting in one task. Rows are read once.
+    match nothing there and scatter over ``spread`` partitions (by a hash of
+    the row) instead of meeting in one task. Rows are read once.
     """
     keys = list(keys)
     values = [c for c in stats.columns if c not in keys]
@@ -104,7 +104,10 @@ def attach_key_stats(
     tagged = rows.join(F.broadcast(hot), hot_cond, "left").drop(*[f"_hk_{k}" for k in keys])
     is_hot = F.col("_is_hot").isNotNull()
     join_cols = {f"_jk_{k}": F.when(~is_hot, F.col(k)) for k in keys}
-    join_cols["_spread"] = F.when(is_hot, F.pmod(F.monotonically_increasing_id(), F.lit(spread))).otherwise(0)
+    # The spread is a hash of the row, so a retried task sends every row to
+    # the same place again; exact copies stay together but only pass through.
+    row_hash = F.xxhash64(*[F.col(c) for c in rows.columns])
+    join_cols["_spread"] = F.when(is_hot, F.pmod(row_hash, F.lit(spread))).otherwise(0)
     tagged = tagged.withColumns(join_cols)
     cold = stats.select(
         *[F.col(k).alias(f"_ck_{k}") for k in keys],
