@@ -18,7 +18,7 @@ from postlens.operators.describe import describe
 from postlens.operators.filters import exclude_deleted_authors, is_active_hour, is_working_hour, label_by_mean
 from postlens.operators.keyed import attach_key_stats
 from postlens.operators.sampling import sample_lowest_hash
-from postlens.runtime import new_run_folder
+from postlens.runtime import materialize, new_run_folder
 from postlens.schemas import COHORTS, FEATURES
 from postlens.sources.json_lines import scan_json_typed, write_json_gzip
 from postlens.sources.tables import read_table
@@ -189,12 +189,12 @@ def run_common_authors(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def run_remove_common_authors(spark: SparkSession, tables: str) -> DataFrame:
-    return remove_common_authors(balance_cohorts(_features(spark, tables)))
+    return remove_common_authors(materialize(balance_cohorts(_features(spark, tables)), "balanced_cohorts"))
 
 
 def run_cohort_summary(spark: SparkSession, tables: str) -> DataFrame:
     features = _features(spark, tables)
-    return cohort_summary(features, balance_cohorts(features))
+    return cohort_summary(features, materialize(balance_cohorts(features), "balanced_cohorts"))
 
 
 def cohort_columns() -> Sequence[str]:

@@ -12,6 +12,7 @@ from postlens.operators.filters import is_active_hour, is_working_hour
 from postlens.operators.keyed import join_on_keys
 from postlens.operators.ranktest import RESULT_COLUMNS, mann_whitney_u
 from postlens.plans.cohorts import balance_cohorts, common_authors, remove_common_authors
+from postlens.runtime import materialize
 from postlens.sources.tables import read_table
 
 
@@ -72,7 +73,7 @@ def _one_row(result: DataFrame) -> DataFrame:
 
 
 def _balanced(spark: SparkSession, tables: str) -> DataFrame:
-    return balance_cohorts(read_table(spark, tables, "post_features"))
+    return materialize(balance_cohorts(read_table(spark, tables, "post_features")), "balanced_cohorts")
 
 
 def run_title_length_test(spark: SparkSession, tables: str) -> DataFrame:

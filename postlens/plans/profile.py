@@ -24,6 +24,7 @@ from postlens.operators.profile import table_profile
 from postlens.operators.quantiles import approx_quantiles, exact_quantiles
 from postlens.plans.cohorts import balance_cohorts, remove_common_authors
 from postlens.schemas import NUMERIC_FEATURES
+from postlens.runtime import materialize
 from postlens.sources.tables import read_table
 
 SKEW_PROBS = (0.25, 0.5, 0.75, 0.99, 0.999)
@@ -235,7 +236,8 @@ def run_cohort_title_length_histograms(spark: SparkSession, tables: str) -> Data
 
 
 def run_post_count_histograms(spark: SparkSession, tables: str) -> DataFrame:
-    return post_count_histograms(balance_cohorts(_features(spark, tables)))
+    balanced = materialize(balance_cohorts(_features(spark, tables)), "balanced_cohorts")
+    return post_count_histograms(balanced)
 
 
 def run_active_hours_score_histograms(spark: SparkSession, tables: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
@@ -29,8 +29,21 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/runs/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def materialize(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once as parquet under the work root and read it back.
+
+    Used where a result feeds several later passes: it is computed once, and
+    a lost executor recomputes only from this table.
+    """
+    spark = df.sparkSession
+    path = f"{new_run_folder(spark, job)}/table"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def build_session(app_name: str = "postlens") -> SparkSession:
-    """Session for the command-line jobs: adaptive execution on, UTC clock.
+    """Session for the command-line jobs: adaptive execution on, UTC clock,
+    streaming state in RocksDB so large author-count state spills to disk.
 
     Settings already given by ``spark-submit`` take precedence.
     """
@@ -39,5 +52,9 @@ def build_session(app_name: str = "postlens") -> SparkSession:
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
     )
     return builder.getOrCreate()
