@@ -8,8 +8,6 @@ not depend on partitioning.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -197,11 +195,6 @@ def run_cohort_summary(spark: SparkSession, tables: str) -> DataFrame:
     return cohort_summary(features, materialize(balance_cohorts(features), "balanced_cohorts"))
 
 
-def cohort_columns() -> Sequence[str]:
-    """Columns of a balanced-cohort table."""
-    return COHORTS.fieldNames()
-
-
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statements of what the jobs return, over ``post_features``.
 

@@ -8,16 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.defaults import HEAVY_POSTER_LIMIT, STUDY_COMMUNITIES, TIER_CUTS
+from postlens.defaults import DELETED_AUTHOR, HEAVY_POSTER_LIMIT, STUDY_COMMUNITIES, TIER_CUTS
 from postlens.functions.numeric import log10_positive
 from postlens.operators.describe import describe
-from postlens.operators.filters import (
-    exclude_deleted_authors,
-    exclude_heavy_posters,
-    is_active_hour,
-    label_by_mean,
-    score_tiers,
-)
+from postlens.operators.filters import is_active_hour, label_by_mean, score_tiers
 from postlens.operators.histograms import histogram, histogram_2d
 from postlens.operators.keyed import join_on_keys
 from postlens.operators.profile import table_profile
@@ -170,17 +164,24 @@ def active_hours_score_histograms(balanced: DataFrame, bins: int = 10) -> DataFr
 
 def scatter_densities(features: DataFrame, bins: int = 10, heavy_limit: int = HEAVY_POSTER_LIMIT) -> DataFrame:
     """2-D bin counts for score and comments against time, title length and
-    post frequency (the last without the placeholder author and bots)."""
-    kept = exclude_heavy_posters(exclude_deleted_authors(features), heavy_limit)
-    panels = [
-        features.select(F.lit("time_score").alias("panel"), F.col("created_on").alias("x"), F.col("score").alias("y")),
-        features.select(F.lit("time_comments").alias("panel"), F.col("created_on").alias("x"), F.col("num_comments").alias("y")),
-        features.select(F.lit("title_length_score").alias("panel"), F.col("title_length").alias("x"), F.col("score").alias("y")),
-        kept.select(F.lit("post_frequency_score").alias("panel"), F.col("post_count").alias("x"), F.col("score").alias("y")),
-    ]
-    long = panels[0]
-    for p in panels[1:]:
-        long = long.unionByName(p)
+    post frequency (the last without the placeholder author and bots).
+
+    One scan: each row yields its point in every panel it belongs to.
+    """
+    keep_author = (F.col("author") != DELETED_AUTHOR) & (F.col("post_count") < heavy_limit)
+
+    def point(panel: str, x: str, y: str):
+        return F.struct(F.lit(panel).alias("panel"), F.col(x).alias("x"), F.col(y).alias("y"))
+
+    points = F.array_compact(
+        F.array(
+            point("time_score", "created_on", "score"),
+            point("time_comments", "created_on", "num_comments"),
+            point("title_length_score", "title_length", "score"),
+            F.when(keep_author, point("post_frequency_score", "post_count", "score")),
+        )
+    )
+    long = features.select(F.explode(points).alias("_p")).select("_p.panel", "_p.x", "_p.y")
     return histogram_2d(long, "x", "y", bins, ["panel"])
 
 
