@@ -68,7 +68,8 @@ def histogram(
         F.count(F.lit(1)).alias("n")
     )
     grid = stats.select(*by, "_lo", "_w", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
-    out = join_on_keys(grid, counts, [*by, "bin"], "left")
+    # Counts have at most groups x bins rows.
+    out = join_on_keys(grid, counts, [*by, "bin"], "left", broadcast_right=bounded_groups)
     return out.select(
         *by,
         F.col("bin").cast("int").alias("bin"),
@@ -111,7 +112,7 @@ def histogram_2d(
     grid = stats.select(
         *by, "_xlo", "_xw", "_ylo", "_yw", F.explode(cells).alias("xbin")
     ).select("*", F.explode(cells).alias("ybin"))
-    out = join_on_keys(grid, counts, [*by, "xbin", "ybin"], "left")
+    out = join_on_keys(grid, counts, [*by, "xbin", "ybin"], "left", broadcast_right=bounded_groups)
     return out.select(
         *by,
         F.col("xbin").cast("int").alias("xbin"),
