@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from postlens.plans import cohorts, etl, hypotheses, models
 from postlens.runtime import build_session
 from postlens.schemas import COHORTS, FEATURES, SUBMISSIONS
+from postlens.sources.dump import read_dump_text
 from postlens.sources.json_lines import scan_json_typed, write_json_gzip
 from postlens.streaming.incremental import (
     read_submission_stream,
@@ -40,8 +41,8 @@ def _parser() -> argparse.ArgumentParser:
     job("clean", "extracted submissions -> cleaned table", "input", "output")
     job("featurize", "cleaned table -> feature table", "input", "output")
     job("features", "raw submissions -> extracted, cleaned, features folders", "input", "output_root")
-    job("parse-dump", "parquet table of dump lines -> typed rows and quarantine", "input", "output_root")
-    job("dump-features", "parquet table of dump lines -> feature table", "input", "output_root")
+    job("parse-dump", "dump files (or a parquet table of lines) -> typed rows and quarantine", "input", "output_root")
+    job("dump-features", "dump files (or a parquet table of lines) -> feature table", "input", "output_root")
     job("balance", "feature table -> one folder per cohort", "input", "output")
     job("tests", "balanced cohorts -> rank tests as JSON Lines", "input", "output")
     job("compare-models", "feature table -> errors, predictions, coefficients", "input", "output_root")
@@ -50,6 +51,13 @@ def _parser() -> argparse.ArgumentParser:
     return p
 
 
+def _dump_lines(spark: SparkSession, path: str):
+    """A parquet table of dump lines, or the dump files themselves."""
+    if path.rstrip("/").endswith(".parquet"):
+        return spark.read.parquet(path)
+    return read_dump_text(spark, path)
+
+
 def main(argv: list[str] | None = None) -> int:
     a = _parser().parse_args(argv)
     owned = SparkSession.getActiveSession() is None
@@ -65,9 +73,9 @@ def main(argv: list[str] | None = None) -> int:
     elif a.job == "features":
         etl.submissions_to_features_job(spark, scan_json_typed(spark, a.input, SUBMISSIONS), a.output_root)
     elif a.job == "parse-dump":
-        etl.parse_dump_job(spark, spark.read.parquet(a.input), a.output_root)
+        etl.parse_dump_job(spark, _dump_lines(spark, a.input), a.output_root)
     elif a.job == "dump-features":
-        etl.dump_to_features_job(spark, spark.read.parquet(a.input), a.output_root)
+        etl.dump_to_features_job(spark, _dump_lines(spark, a.input), a.output_root)
     elif a.job == "balance":
         cohorts.balance_cohorts_job(spark, scan_json_typed(spark, a.input, FEATURES), a.output)
     elif a.job == "tests":

@@ -2,12 +2,13 @@
 
 from postlens.sources.json_lines import scan_json_inferred, scan_json_typed, write_json_gzip
 from postlens.sources.csv_files import scan_predictions_csv, write_csv
-from postlens.sources.dump import corrupt_lines, parse_dump_lines
+from postlens.sources.dump import corrupt_lines, parse_dump_lines, read_dump_text
 from postlens.sources.tables import read_table
 
 __all__ = [
     "corrupt_lines",
     "parse_dump_lines",
+    "read_dump_text",
     "read_table",
     "scan_json_inferred",
     "scan_json_typed",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postlens.schemas import SUBMISSIONS
@@ -38,3 +38,37 @@ def corrupt_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     return lines.where(
         ~F.coalesce(text.rlike(r"^\s*$"), F.lit(True)) & F.json_object_keys(text).isNull()
     ).select("file_name", "line_no", F.col(line).alias("line"))
+
+
+def read_dump_text(spark: SparkSession, path: str, pattern: str | None = None) -> DataFrame:
+    """Read dump files as ``(file_name, line_no, line)``, numbering lines
+    from 1 within each file.
+
+    Plain files are split into blocks and read in parallel. Rows of one
+    block arrive in file order within one task, so a line's place in its
+    block follows from the task's row sequence; the lines of earlier blocks
+    come from a running total over the small table of per-block line counts.
+    Lines are split at ``\\n`` only, so a trailing carriage return stays part
+    of the line.
+    """
+    reader = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true")
+    if pattern:
+        reader = reader.option("pathGlobFilter", pattern)
+    rows = reader.text(path).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_seq"),
+        F.col("value").alias("line"),
+    )
+    blocks = rows.groupBy("file_name", "_block").agg(
+        F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("_lines")
+    )
+    # One row per block of a file reaches a task here.
+    earlier = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)))
+    numbered = rows.join(blocks.drop("_lines"), ["file_name", "_block"])
+    return numbered.select(
+        "file_name",
+        (F.col("_before") + F.col("_seq") - F.col("_first") + 1).cast("bigint").alias("line_no"),
+        "line",
+    )

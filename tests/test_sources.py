@@ -75,3 +75,32 @@ def test_key_stats_join_same_with_hot_keys(spark):
 
 def test_feature_schema_has_id_first():
     assert FEATURES.fieldNames()[0] == "id" and len(FEATURES.fieldNames()) == 21
+
+
+def test_dump_text_round_trip(spark, sf001, scratch):
+    """Lines written back to their files read back with the same numbers."""
+    import pyarrow.parquet as pq
+
+    from postlens.sources.dump import read_dump_text
+
+    root = os.path.join(scratch, "dump-text")
+    table = pq.read_table(os.path.join(sf001, "dump_lines.parquet")).to_pylist()
+    by_file = {}
+    for r in table:
+        by_file.setdefault(r["file_name"], {})[r["line_no"]] = r["line"]
+    for name, lines in by_file.items():
+        path = os.path.join(root, name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8", newline="") as fh:
+            for i in range(1, max(lines) + 1):
+                fh.write(lines[i] + "\n")
+    small_blocks = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        got = read_dump_text(spark, root).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", small_blocks)
+    prefix = "file:" + root.rstrip("/") + "/"
+    got_rows = sorted((r["file_name"].replace(prefix, ""), r["line_no"], r["line"]) for r in got)
+    want_rows = sorted((r["file_name"], r["line_no"], r["line"]) for r in table)
+    assert got_rows == want_rows
