@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from postlens.defaults import SAMPLE_SALT, SPLIT_SALT, TRAIN_HASH_BOUND
 from postlens.functions.hashing import salted_md5
 
-# Hex digits of the hash prefix that picks a bucket: 16^4 = 65,536 buckets.
-# The bucket table has at most that many rows, whatever the data size.
-BUCKET_DIGITS = 4
+# Hex digits of the hash prefix that picks a bucket: 16^5 = 1,048,576
+# buckets. The bucket table has at most that many rows, whatever the data
+# size, and the boundary bucket holds about 1/16^5 of the rows.
+BUCKET_DIGITS = 5
 
 
 def split_label(key: Column | str = "id", salt: str = SPLIT_SALT, bound: str = TRAIN_HASH_BOUND) -> Column:
@@ -57,16 +58,21 @@ def sample_lowest_hash(df: DataFrame, k: int, key: str = "id", salt: str = SAMPL
     # Buckets wholly before the boundary: every row is drawn.
     whole = hashed.where(F.col("_b") < bucket).select(*cols)
 
-    # The boundary bucket: one row per key with its number of copies.
-    keyed = hashed.where(F.col("_b") == bucket).groupBy("_h", key).agg(
-        F.count(F.lit(1)).alias("_c"),
-        F.first(F.struct(*[F.col(c) for c in cols if c != key])).alias("_row"),
-    )
+    # The boundary bucket: rank its keys (small rows, copies counted) in
+    # hash order, and take as many copies of each as still fit.
+    edge = hashed.where(F.col("_b") == bucket)
+    keys = edge.groupBy("_h", key).agg(F.count(F.lit(1)).alias("_c"))
     in_order = Window.orderBy("_h", key).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = keyed.withColumn("_kb", F.coalesce(F.sum("_c").over(in_order), F.lit(0)) + F.lit(before))
+    ranked = keys.withColumn("_kb", F.coalesce(F.sum("_c").over(in_order), F.lit(0)) + F.lit(before))
     take = F.least(F.col("_c"), F.lit(k) - F.col("_kb"))
-    picked = ranked.where(take > 0).select(
-        key, "_row", F.explode(F.array_repeat(F.lit(True), take.cast("int"))).alias("_copy")
+    picked = ranked.where(take > 0).select("_h", key, take.cast("int").alias("_take"))
+    # One representative row per key (copies are identical), combined
+    # map-side, then repeated as often as drawn.
+    rep = edge.groupBy("_h", key).agg(
+        F.first(F.struct(*[F.col(c) for c in cols if c != key])).alias("_row")
+    )
+    drawn = rep.join(picked, ["_h", key]).select(
+        key, "_row", F.explode(F.array_repeat(F.lit(True), F.col("_take"))).alias("_copy")
     )
-    partial = picked.select(*[F.col(key) if c == key else F.col(f"_row.{c}").alias(c) for c in cols])
+    partial = drawn.select(*[F.col(key) if c == key else F.col(f"_row.{c}").alias(c) for c in cols])
     return whole.unionByName(partial)
