@@ -32,9 +32,9 @@ def sample_lowest_hash(df: DataFrame, k: int, key: str = "id", salt: str = SAMPL
     The hash order is cut into buckets by hash prefix. One small job sums
     the buckets (a table of at most 16^BUCKET_DIGITS rows) and finds the
     boundary bucket; rows of earlier buckets are then taken as they are
-    read, and only the boundary bucket is ranked, after collapsing copies
-    of a key into one row with a count, so a key with many copies never
-    lands whole in one task.
+    read. Only the keys of the boundary bucket are ranked (small rows, copies
+    collapsed into a count), and the drawn rows are joined back by key, so
+    neither wide rows nor a key with many copies land whole in one task.
     """
     if k < 0:
         raise ValueError("sample size must not be negative")
