@@ -62,6 +62,13 @@ def approx_score_quantiles(
     )
 
 
+def quantile_tier_cuts(features: DataFrame, probs: Sequence[float] = (0.99, 0.999)) -> tuple[float, float]:
+    """Tier cuts taken from exact score quantiles instead of literals (one
+    small job; only the two cut values reach the driver)."""
+    row = exact_quantiles(features, "score", probs, names=["low", "high"]).first()
+    return row["low"], row["high"]
+
+
 def tier_labels(features: DataFrame, cuts: Sequence[int] = TIER_CUTS) -> DataFrame:
     """Each post once per score tier it belongs to."""
     return score_tiers(features, cuts).select("id", "subreddit", "score", "tier")

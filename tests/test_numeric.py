@@ -125,3 +125,16 @@ def test_erfc_matches_math(spark):
     got = [r[0] for r in df.select(erfc(F.col("x"))).collect()]
     for x, g in zip(xs, got):
         assert g == pytest.approx(math.erfc(x), rel=1e-12, abs=1e-300), x
+
+
+def test_tier_cuts_from_quantiles(spark, sf001):
+    import os
+
+    from postlens.plans.profile import quantile_tier_cuts, score_skew_report
+
+    features = spark.read.parquet(os.path.join(sf001, "post_features.parquet"))
+    scores = np.array([r[0] for r in features.select("score").collect()], dtype=float)
+    low, high = quantile_tier_cuts(features)
+    assert (low, high) == pytest.approx(tuple(np.quantile(scores, [0.99, 0.999])))
+    report = {(r["tier"], r["measure"]): r for r in score_skew_report(features, (low, high)).collect()}
+    assert report[(f"gt_{low}", "score")]["n"] == int((scores > low).sum())
