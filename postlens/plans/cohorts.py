@@ -121,14 +121,20 @@ def common_authors(balanced: DataFrame, deleted: str = DELETED_AUTHOR) -> DataFr
     return author_cohort_stats(balanced, deleted).where("_common").select("author")
 
 
-def remove_common_authors(balanced: DataFrame, deleted: str = DELETED_AUTHOR) -> DataFrame:
+def remove_common_authors(
+    balanced: DataFrame,
+    deleted: str = DELETED_AUTHOR,
+    hot_author_rows: int = 100_000,
+    max_hot_authors: int = 10_000,
+) -> DataFrame:
     """Drop the placeholder author, then every author found in both cohorts.
 
     The per-author flag is joined back with hot authors broadcast, so a bot
     with a huge share of the rows never lands whole in one task.
     """
     kept = exclude_deleted_authors(balanced, deleted)
-    flagged = attach_key_stats(kept, author_cohort_stats(balanced, deleted), ["author"], "_rows")
+    stats = author_cohort_stats(balanced, deleted)
+    flagged = attach_key_stats(kept, stats, ["author"], "_rows", hot_author_rows, max_hot_authors)
     return flagged.where(~F.col("_common")).drop("_rows", "_common")
 
 
