@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.operators.keyed import join_on_keys
-from postlens.operators.ranking import MAX_VALUES_PER_TASK, largest_group, with_rank_offsets
+from postlens.operators.ranking import fits_one_task, with_rank_offsets
 
 
 def _label(q: float) -> str:
@@ -29,27 +29,24 @@ def exact_quantiles(
     (1, 2, 3, 10 give quartiles 1.75, 2.5 and 4.75). Values are first
     collapsed to one row per distinct value with its count, ranked with
     bucketed running totals, and each wanted position is looked up in its
-    own bucket, so no task ever holds a whole group. When the largest
-    group has at most ``MAX_VALUES_PER_TASK`` distinct values (checked with
-    one small job), Spark's exact ``percentile`` over the value counts is
-    used instead.
+    own bucket, so no task ever holds a whole group. When every group's
+    distinct values fit one task (estimated with one small sketch job),
+    Spark's exact ``percentile`` over the value counts is used instead.
     """
     by = list(by)
     names = list(names) if names else [_label(q) for q in probs]
-    per_value = (
-        df.select(*by, F.col(value).cast("double").alias("_v"))
-        .where(F.col("_v").isNotNull() & ~F.isnan("_v"))
-        .groupBy(*by, "_v")
-        .agg(F.count(F.lit(1)).alias("_t"))
+    values = df.select(*by, F.col(value).cast("double").alias("_v")).where(
+        F.col("_v").isNotNull() & ~F.isnan("_v")
     )
-    if largest_group(per_value, by) <= MAX_VALUES_PER_TASK:
+    per_value = values.groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_t"))
+    if fits_one_task(values, "_v", by):
         # Every group's value counts fit one task: the built-in exact
         # percentile over (value, count) pairs interpolates the same way.
         exact = per_value.groupBy(*by).agg(
             F.percentile("_v", [float(q) for q in probs], F.col("_t")).alias("_qs")
         )
         return exact.select(*by, *[F.col("_qs")[i].alias(name) for i, name in enumerate(names)])
-    ranked, buckets = with_rank_offsets(per_value, "_v", "_t", by)
+    ranked, buckets = with_rank_offsets(per_value, "_v", "_t", by, one_task=False)
     sizes = buckets.groupBy(*by).agg(F.sum("_bucket_weight").alias("_n"))
     wanted = sizes.select(
         *by,

@@ -27,10 +27,15 @@ SKETCH_ACCURACY = 10_000
 MAX_VALUES_PER_TASK = 2_000_000
 
 
-def largest_group(per_value: DataFrame, by: Sequence[str]) -> int:
-    """Rows of the largest group of a one-row-per-distinct-value table (one small job)."""
-    row = per_value.groupBy(*by).agg(F.count(F.lit(1)).alias("_d")).agg(F.max("_d")).first()
-    return int(row[0] or 0)
+def fits_one_task(rows: DataFrame, value: str, by: Sequence[str]) -> bool:
+    """Whether every group's distinct values fit one task (one small job).
+
+    Distinct values are estimated with HyperLogLog sketches combined
+    map-side, so only sketches are shuffled; a 2x margin covers the
+    estimate's error.
+    """
+    row = rows.groupBy(*by).agg(F.approx_count_distinct(value, 0.02).alias("_d")).agg(F.max("_d")).first()
+    return 2 * int(row[0] or 0) <= MAX_VALUES_PER_TASK
 
 
 def _count_below(edges: Column, value: Column, size: int) -> Column:
@@ -61,6 +66,7 @@ def with_rank_offsets(
     weight: str,
     by: Sequence[str] = (),
     buckets: int = DEFAULT_BUCKETS,
+    one_task: bool | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Add ``before``: the total ``weight`` of rows of the group with a smaller value.
 
@@ -70,11 +76,14 @@ def with_rank_offsets(
     ``_bucket_weight``, ``_bucket_before``), which lets callers find the
     bucket holding a given position without scanning values.
 
-    Groups whose distinct values fit one task (checked first) are ranked
-    with one window per group; larger ones go through the buckets.
+    Groups whose distinct values fit one task (``one_task``, estimated here
+    unless the caller already knows) are ranked with one window per group;
+    larger ones go through the buckets.
     """
     by = list(by)
-    if largest_group(per_value, by) <= MAX_VALUES_PER_TASK:
+    if one_task is None:
+        one_task = fits_one_task(per_value, value, by)
+    if one_task:
         return _ranked_in_one_task(per_value, value, weight, by)
     probs = [i / buckets for i in range(1, buckets)]
     edges = per_value.groupBy(*by).agg(

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions.numeric import erfc
-from postlens.operators.ranking import with_rank_offsets
+from postlens.operators.ranking import fits_one_task, with_rank_offsets
 
 RESULT_COLUMNS = ["n1", "n2", "u1", "z", "p_value"]
 
@@ -50,7 +50,7 @@ def mann_whitney_u(
         F.count(F.lit(1)).alias("_t"),
         F.count_if(F.col("_g1")).alias("_a"),
     )
-    ranked, _ = with_rank_offsets(per_value, "_v", "_t", by)
+    ranked, _ = with_rank_offsets(per_value, "_v", "_t", by, one_task=fits_one_task(obs, "_v", by))
     t = F.col("_t").cast("double")
     rank = F.col("before").cast("double") + (t + 1.0) / 2.0
     sums = ranked.groupBy(*by).agg(

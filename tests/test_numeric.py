@@ -37,7 +37,6 @@ def test_describe_single_value_has_no_deviation(spark):
 def test_exact_quantiles_match_numpy(spark, monkeypatch, bucketed):
     if bucketed:
         monkeypatch.setattr(ranking, "MAX_VALUES_PER_TASK", 0)
-        monkeypatch.setattr("postlens.operators.quantiles.MAX_VALUES_PER_TASK", 0)
     rng = random.Random(7)
     rows = [(g, float(rng.randint(-50, 500) if g != "c" else rng.random())) for g in "abc" for _ in range(300)]
     rows += [("d", 3.0)]
