@@ -11,7 +11,14 @@ from postlens.defaults import STUDY_COMMUNITIES
 from postlens.operators.filters import is_active_hour, is_working_hour
 from postlens.operators.keyed import join_on_keys
 from postlens.operators.ranktest import mann_whitney_u
-from postlens.plans.cohorts import balance_cohorts, common_authors, remove_common_authors
+from postlens.plans.cohorts import (
+    BALANCED_COHORTS_SQL,
+    SHARED_AUTHORS_SQL,
+    WITHOUT_SHARED_AUTHORS_SQL,
+    balance_cohorts,
+    common_authors,
+    remove_common_authors,
+)
 from postlens.runtime import materialize
 from postlens.sources.tables import read_table
 
@@ -90,3 +97,79 @@ def run_active_hours_test(spark: SparkSession, tables: str) -> DataFrame:
 
 def run_working_hours_test(spark: SparkSession, tables: str) -> DataFrame:
     return working_hours_test(_balanced(spark, tables))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of what the tests return, over ``post_features``; erfc is
+# folded with list_reduce the same way as in ``functions.numeric``.
+
+_ERFC_SQL = """CASE WHEN x < 2 THEN
+    1 - 2 / sqrt(pi()) * x * exp(-x * x) * list_reduce(
+      list_prepend(1.0::DOUBLE, list_transform(range(60, 0, -1), lambda k: k::DOUBLE)),
+      lambda acc, k: 1 + acc * 2 * x * x / (2 * k + 1))
+  ELSE
+    exp(-x * x) / (sqrt(pi()) * list_reduce(
+      list_prepend(x::DOUBLE, list_transform(range(60, 0, -1), lambda k: k::DOUBLE)),
+      lambda acc, k: x + (k / 2) / acc))
+  END"""
+
+
+def rank_test_sql(observations: str, by: list[str]) -> str:
+    """DuckDB statement of the rank test over a query with columns ``by``...,
+    ``v`` (value) and ``g1`` (true for group 1)."""
+    g = "".join(f"{c}, " for c in by)
+    part = f"PARTITION BY {', '.join(by)} " if by else ""
+    group = f"GROUP BY {', '.join(by)}" if by else ""
+    return f"""
+WITH obs AS (SELECT {g}CAST(v AS DOUBLE) AS v, g1 FROM ({observations}) o WHERE v IS NOT NULL AND g1 IS NOT NULL),
+pv AS (SELECT {g}v, count(*) AS t, count(*) FILTER (WHERE g1) AS a FROM obs GROUP BY ALL),
+r AS (
+  SELECT *, coalesce(sum(t) OVER ({part}ORDER BY v ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before
+  FROM pv
+),
+s AS (
+  SELECT {g}CAST(coalesce(sum(a), 0) AS DOUBLE) AS n1, CAST(coalesce(sum(t) - sum(a), 0) AS DOUBLE) AS n2,
+    sum(a * (before + (t + 1) / 2.0)) AS rs, sum(CAST(t AS DOUBLE) * t * t - t) AS ties
+  FROM r {group}
+),
+u AS (
+  SELECT *,
+    CASE WHEN n1 > 0 AND n2 > 0 THEN rs - n1 * (n1 + 1) / 2 END AS u1,
+    CASE WHEN n1 > 0 AND n2 > 0 THEN n1 * n2 / 12 * ((n1 + n2 + 1) - ties / ((n1 + n2) * (n1 + n2 - 1))) END AS var
+  FROM s
+),
+zs AS (SELECT *, CASE WHEN var > 0 THEN (abs(u1 - n1 * n2 / 2) - 0.5) / sqrt(var) END AS z FROM u),
+xs AS (SELECT *, abs(z / sqrt(2)) AS x FROM zs),
+es AS (SELECT *, {_ERFC_SQL} AS e FROM xs)
+SELECT {g}CAST(n1 AS BIGINT) AS n1, CAST(n2 AS BIGINT) AS n2, u1, z,
+  CASE WHEN u1 IS NULL THEN NULL WHEN z IS NULL THEN 1.0
+    ELSE least(1.0, CASE WHEN z >= 0 THEN e ELSE 2 - e END) END AS p_value
+FROM es
+"""
+
+
+TITLE_LENGTH_TEST_SQL = rank_test_sql(
+    f"SELECT title_length AS v, cohort = 'above' AS g1 FROM ({BALANCED_COHORTS_SQL}) b", []
+)
+
+ACTIVE_HOURS_TEST_SQL = rank_test_sql(
+    f"SELECT score AS v, hour BETWEEN 9 AND 17 AS g1 FROM ({BALANCED_COHORTS_SQL}) b WHERE cohort = 'above'", []
+)
+
+WORKING_HOURS_TEST_SQL = rank_test_sql(
+    f"""SELECT score AS v, hour BETWEEN 9 AND 17 AND day_of_week BETWEEN 2 AND 6 AS g1
+    FROM ({BALANCED_COHORTS_SQL}) b WHERE cohort = 'above'""",
+    [],
+)
+
+POST_FREQUENCY_TEST_SQL = f"""
+WITH t AS ({rank_test_sql(
+    f'''SELECT subreddit, post_count AS v, cohort = 'above' AS g1 FROM ({WITHOUT_SHARED_AUTHORS_SQL}) k
+    WHERE subreddit IN ('AskReddit', 'Jokes', 'Showerthoughts')''',
+    ["subreddit"],
+)}),
+names AS (SELECT * FROM (VALUES ('AskReddit'), ('Jokes'), ('Showerthoughts')) v(subreddit)),
+shared AS (SELECT count(*) AS common_authors FROM ({SHARED_AUTHORS_SQL}) s)
+SELECT names.subreddit, coalesce(t.n1, 0) AS n1, coalesce(t.n2, 0) AS n2, t.u1, t.z, t.p_value, shared.common_authors
+FROM names LEFT JOIN t ON names.subreddit = t.subreddit, shared
+"""

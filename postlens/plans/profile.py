@@ -16,7 +16,12 @@ from postlens.operators.histograms import histogram, histogram_2d
 from postlens.operators.keyed import join_on_keys
 from postlens.operators.profile import table_profile
 from postlens.operators.quantiles import approx_quantiles, exact_quantiles
-from postlens.plans.cohorts import balance_cohorts, remove_common_authors
+from postlens.plans.cohorts import (
+    BALANCED_COHORTS_SQL,
+    WITHOUT_SHARED_AUTHORS_SQL,
+    balance_cohorts,
+    remove_common_authors,
+)
 from postlens.schemas import NUMERIC_FEATURES
 from postlens.runtime import materialize
 from postlens.sources.tables import read_table
@@ -377,3 +382,30 @@ TIER_SCORE_HISTOGRAMS_SQL = histogram_sql(
     ["tier", "scale"],
     10,
 )
+
+COHORT_TITLE_LENGTH_HISTOGRAMS_SQL = histogram_sql(
+    f"SELECT cohort, title_length AS v FROM ({BALANCED_COHORTS_SQL}) b", ["cohort"], 10
+)
+
+ACTIVE_HOURS_SCORE_HISTOGRAMS_SQL = histogram_sql(
+    f"""SELECT CASE WHEN hour BETWEEN 9 AND 17 THEN 'active' ELSE 'other' END AS group_name,
+    CASE WHEN score > 0 THEN log10(score) END AS v FROM ({BALANCED_COHORTS_SQL}) b WHERE cohort = 'above'""",
+    ["group_name"],
+    10,
+)
+
+POST_COUNT_HISTOGRAMS_SQL = histogram_sql(
+    f"""SELECT subreddit, cohort, CASE WHEN post_count > 0 THEN log10(post_count) END AS v
+    FROM ({WITHOUT_SHARED_AUTHORS_SQL}) k WHERE subreddit IN ('AskReddit', 'Jokes', 'Showerthoughts')""",
+    ["subreddit", "cohort"],
+    10,
+)
+
+TABLE_PROFILE_SQL = """
+SELECT CAST(ordinal_position AS INTEGER) AS position, column_name,
+  CASE data_type WHEN 'VARCHAR' THEN 'string' WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int'
+    ELSE lower(data_type) END AS data_type,
+  (SELECT count(*) FROM post_features) AS row_count,
+  CAST((SELECT count(*) FROM information_schema.columns WHERE table_name = 'post_features') AS INTEGER) AS column_count
+FROM information_schema.columns WHERE table_name = 'post_features'
+"""
