@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from postlens.operators.histograms import histogram, histogram_2d, kernel_density
 from postlens.operators.keyed import attach_group_stats
-from postlens.plans.profile import histogram_sql
+from postlens.plans.profile import histogram_2d_sql, histogram_sql
 from postlens.sources.tables import read_table
 
 RESIDUAL_BINS = 30
@@ -131,3 +131,24 @@ p AS (SELECT CAST(i AS INTEGER) AS point, lo + i * (hi - lo) / 199.0 AS x, sd *
 SELECT point, x, sum(exp(-0.5 * ((x - v) / h) * ((x - v) / h))) / (n * h * sqrt(2 * pi())) AS density
 FROM p, r GROUP BY point, x, h, n
 """
+
+RESIDUAL_DIAGNOSTICS_SQL = f"""
+WITH grid AS ({histogram_2d_sql(
+    """SELECT 'actual_vs_predicted' AS panel, CAST(score AS DOUBLE) AS x, prediction AS y FROM score_predictions
+    UNION ALL SELECT 'residual_vs_actual', CAST(score AS DOUBLE), CAST(score AS DOUBLE) - prediction
+    FROM score_predictions""",
+    ["panel"],
+    10,
+)}),
+hist AS ({RESIDUAL_HISTOGRAM_SQL}),
+dens AS ({RESIDUAL_DENSITY_SQL}),
+scale AS (
+  SELECT count(*) * (max(CAST(score AS DOUBLE) - prediction) - min(CAST(score AS DOUBLE) - prediction)) / 30.0 AS k
+  FROM score_predictions
+)
+SELECT panel, xbin, ybin, x_lo, x_hi, y_lo, y_hi, CAST(n AS DOUBLE) AS value FROM grid
+UNION ALL
+SELECT 'residual_histogram', bin, NULL, bin_lo, bin_hi, NULL, NULL, CAST(n AS DOUBLE) FROM hist
+UNION ALL
+SELECT 'residual_density', point, NULL, x, x, NULL, NULL, density * k FROM dens, scale
+"""

@@ -409,3 +409,57 @@ SELECT CAST(ordinal_position AS INTEGER) AS position, column_name,
   CAST((SELECT count(*) FROM information_schema.columns WHERE table_name = 'post_features') AS INTEGER) AS column_count
 FROM information_schema.columns WHERE table_name = 'post_features'
 """
+
+
+def histogram_2d_sql(values_sql: str, group_cols: list[str], bins: int) -> str:
+    """DuckDB statement of 2-D bin counts of ``x`` and ``y`` per group over a
+    query with columns ``group_cols``, ``x`` and ``y``."""
+    g = "".join(f"{c}, " for c in group_cols)
+    dg = "".join(f"d.{c}, " for c in group_cols)
+    cg = "".join(f"c.{c}, " for c in group_cols)
+    join_s = " AND ".join([f"d.{c} IS NOT DISTINCT FROM s.{c}" for c in group_cols]) or "TRUE"
+    join_c = " AND ".join(
+        [f"c.{c} IS NOT DISTINCT FROM n.{c}" for c in group_cols] + ["c.xbin = n.xbin", "c.ybin = n.ybin"]
+    )
+    gb = f"GROUP BY {', '.join(group_cols)}" if group_cols else ""
+
+    def edges(axis: str) -> str:
+        return " + ".join(
+            [f"CASE WHEN d.{axis} >= s.{axis}lo + {i} * s.{axis}w THEN 1 ELSE 0 END" for i in range(1, bins)]
+        ) or "0"
+
+    def lo_w(axis: str) -> str:
+        mn, mx = f"min({axis})", f"max({axis})"
+        lo = f"CASE WHEN {mn} = {mx} THEN {mn} - 0.5 ELSE {mn} END"
+        hi = f"CASE WHEN {mn} = {mx} THEN {mx} + 0.5 ELSE {mx} END"
+        return f"{lo} AS {axis}lo, ({hi} - {lo}) / {float(bins)} AS {axis}w"
+
+    return f"""
+WITH d AS (
+  SELECT {g}CAST(x AS DOUBLE) AS x, CAST(y AS DOUBLE) AS y FROM ({values_sql}) v
+  WHERE x IS NOT NULL AND y IS NOT NULL AND NOT isnan(CAST(x AS DOUBLE)) AND NOT isnan(CAST(y AS DOUBLE))
+),
+s AS (SELECT {g}{lo_w("x")}, {lo_w("y")} FROM d {gb}),
+n AS (
+  SELECT {dg}({edges("x")}) AS xbin, ({edges("y")}) AS ybin, count(*) AS n
+  FROM d JOIN s ON {join_s} GROUP BY ALL
+),
+c AS (
+  SELECT s.*, CAST(i AS INTEGER) AS xbin, CAST(j AS INTEGER) AS ybin
+  FROM s, range(0, {bins}) a(i), range(0, {bins}) b(j)
+)
+SELECT {cg}c.xbin, c.ybin, c.xlo + c.xbin * c.xw AS x_lo, c.xlo + (c.xbin + 1) * c.xw AS x_hi,
+  c.ylo + c.ybin * c.yw AS y_lo, c.ylo + (c.ybin + 1) * c.yw AS y_hi, coalesce(n.n, 0) AS n
+FROM c LEFT JOIN n ON {join_c}
+"""
+
+
+SCATTER_DENSITIES_SQL = histogram_2d_sql(
+    """SELECT 'time_score' AS panel, created_on AS x, score AS y FROM post_features
+    UNION ALL SELECT 'time_comments', created_on, num_comments FROM post_features
+    UNION ALL SELECT 'title_length_score', title_length, score FROM post_features
+    UNION ALL SELECT 'post_frequency_score', post_count, score FROM post_features
+      WHERE author <> '[deleted]' AND post_count < 3000""",
+    ["panel"],
+    10,
+)

@@ -13,7 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from postlens.plans.etl import AUTHOR_KEY, clean_posts, extract_posts
+from postlens.plans.etl import (
+    AUTHOR_KEY,
+    AUTHOR_POST_COUNTS_SQL,
+    CLEANED_POSTS_SQL,
+    clean_posts,
+    extract_posts,
+)
 from postlens.runtime import new_run_folder
 from postlens.schemas import SUBMISSIONS
 
@@ -111,3 +117,9 @@ def run_stream_author_post_counts(spark: SparkSession, tables: str) -> DataFrame
     query = start_author_counts(stream, f"{folder}/counts", f"{folder}/checkpoint")
     query.awaitTermination()
     return current_author_counts(spark, f"{folder}/counts")
+
+
+# Once all input has arrived, the streams hold exactly what the batch jobs
+# give, so their reference statements are the batch ones.
+INCREMENTAL_CLEAN_SQL = CLEANED_POSTS_SQL
+RUNNING_AUTHOR_COUNTS_SQL = AUTHOR_POST_COUNTS_SQL
