@@ -308,3 +308,53 @@ SELECT id, created_on, age, year, month,
   num_comments, score, CAST(length(title) AS INTEGER) AS title_length, title, selftext
 FROM timed
 """
+
+
+
+def _parsed_field_sql(name: str, kind: str) -> str:
+    """DuckDB expression of one typed dump field under the parsing rules."""
+    path = f"'$.\"{name}\"'"
+    t = f"json_type(j, {path})"
+    if kind == "bigint":
+        return (
+            f"CASE WHEN {t} IN ('BIGINT', 'UBIGINT') AND try_cast(json_extract_string(j, {path}) AS BIGINT) "
+            f"IS NOT NULL THEN CAST(json_extract_string(j, {path}) AS BIGINT) END"
+        )
+    if kind == "int":
+        return (
+            f"CASE WHEN {t} IN ('BIGINT', 'UBIGINT') AND try_cast(json_extract_string(j, {path}) AS INTEGER) "
+            f"IS NOT NULL THEN CAST(json_extract_string(j, {path}) AS INTEGER) END"
+        )
+    if kind == "boolean":
+        return f"CASE WHEN {t} = 'BOOLEAN' THEN CAST(json_extract_string(j, {path}) AS BOOLEAN) END"
+    return (
+        f"CASE WHEN {t} = 'VARCHAR' THEN json_extract_string(j, {path}) "
+        f"WHEN {t} IS NOT NULL AND {t} <> 'NULL' THEN CAST(json_extract(j, {path}) AS VARCHAR) END"
+    )
+
+
+def _parsed_dump_sql() -> str:
+    fields = ",\n  ".join(
+        f"CASE WHEN NOT corrupt THEN {_parsed_field_sql(f.name, f.dataType.simpleString())} END AS \"{f.name}\""
+        for f in SUBMISSIONS.fields
+    )
+    return f"""
+WITH l AS (
+  SELECT file_name, line_no, line,
+    NOT coalesce(CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' END, FALSE) AS corrupt
+  FROM dump_lines WHERE trim(line, ' \t\r\n') <> ''
+),
+v AS (SELECT *, CASE WHEN corrupt THEN '{{}}' ELSE line END AS j FROM l)
+SELECT file_name, line_no, corrupt,
+  {fields}
+FROM v
+"""
+
+
+# DuckDB statement of the typed dump rows, and of the whole dump job.
+PARSED_DUMP_SQL = _parsed_dump_sql()
+
+DUMP_FEATURE_TABLE_SQL = f"""
+WITH submissions AS (SELECT * EXCLUDE (file_name, line_no, corrupt) FROM ({PARSED_DUMP_SQL}) p)
+SELECT * FROM ({FEATURE_TABLE_SQL}) f
+"""
