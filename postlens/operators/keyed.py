@@ -54,18 +54,19 @@ def attach_group_stats(
     keys: Sequence[str],
     bounded: bool = False,
     how: str = "inner",
+    max_groups: int = MAX_BROADCAST_GROUPS,
 ) -> DataFrame:
     """Join one row of statistics per group onto every row of that group.
 
     ``bounded`` says the caller knows the number of groups is small (a fixed
     set of labels); the statistics are then broadcast. Otherwise their row
-    count is checked first: at most ``MAX_BROADCAST_GROUPS`` groups are
-    broadcast, more are shuffle-joined, where adaptive execution splits
-    skewed partitions.
+    count is checked first: at most ``max_groups`` groups are broadcast,
+    more are shuffle-joined, where adaptive execution splits skewed
+    partitions.
     """
     if not keys:
         return join_on_keys(rows, stats, keys, how, broadcast_right=True)
-    small = bounded or stats.count() <= MAX_BROADCAST_GROUPS
+    small = bounded or stats.count() <= max_groups
     return join_on_keys(rows, stats, keys, how, broadcast_right=small)
 
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlens.operators.keyed import join_on_keys
+from postlens.operators.keyed import attach_group_stats, join_on_keys
 from postlens.operators.ranking import fits_one_task, with_rank_offsets
 
 
@@ -67,8 +67,9 @@ def exact_quantiles(
         (F.col("_bucket_before") <= F.col("_k"))
         & (F.col("_k") < F.col("_bucket_before") + F.col("_bucket_weight"))
     ).select(*by, "qi", "_frac", "_k", "_lo", "_bucket")
-    # Wanted positions are a few per group: broadcast them onto the values.
-    hits = join_on_keys(ranked, located, [*by, "_bucket"], broadcast_right=True).where(
+    # Wanted positions are a few per group: broadcast them onto the values
+    # unless there are very many groups.
+    hits = attach_group_stats(ranked, located, [*by, "_bucket"], how="inner").where(
         (F.col("before") <= F.col("_k")) & (F.col("_k") < F.col("before") + F.col("_t"))
     )
     per_q = hits.groupBy(*by, "qi").agg(

@@ -15,13 +15,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postlens.operators.keyed import join_on_keys
+from postlens.operators.keyed import attach_group_stats, join_on_keys
 
 # Buckets per group, and the accuracy of the sketch that places their edges.
 # Edges only balance the buckets; ranks are exact whatever the edges are.
 DEFAULT_BUCKETS = 1024
 SKETCH_ACCURACY = 10_000
 
+# Groups whose sketch edges may be broadcast (about 8 KB each).
+MAX_EDGE_GROUPS = 2_000
+
 # Distinct values of one group that a single task may sort or hold in a map.
 # Groups are measured first; only above this bound is the bucketed form used.
 MAX_VALUES_PER_TASK = 2_000_000
@@ -89,8 +92,9 @@ def with_rank_offsets(
     edges = per_value.groupBy(*by).agg(
         F.percentile_approx(value, probs, SKETCH_ACCURACY).alias("_edges")
     )
-    # One row of edges per group: bounded by the number of groups.
-    with_edges = join_on_keys(per_value, edges, by, broadcast_right=True)
+    # One row of edges (8 KB) per group: broadcast only for a checked
+    # number of groups.
+    with_edges = attach_group_stats(per_value, edges, by, max_groups=MAX_EDGE_GROUPS)
     bucketed = with_edges.withColumn(
         "_bucket", _count_below(F.col("_edges"), F.col(value), buckets - 1)
     ).drop("_edges")
