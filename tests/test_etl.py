@@ -136,3 +136,14 @@ def test_whole_job_writes_each_stage(spark, scratch):
         assert parts, stage
     # A rerun replaces the folders whole.
     assert submissions_to_features_job(spark, raw_df(spark), out).count() == 6
+
+
+def test_explicit_zone_shifts_the_wall_clock(spark):
+    raw = raw_df(spark)
+    utc = submissions_to_features(raw).where("id = '1'").first()
+    east = submissions_to_features(raw, tz="America/New_York").where("id = '1'").first()
+    # 2019-01-01 23:59:59 UTC is 18:59:59 on the same day in New York.
+    assert (utc["hour"], utc["day"]) == (23, 1)
+    assert (east["hour"], east["day"], east["day_of_week"]) == (18, 1, 3)
+    cleaned = clean_posts(extract_posts(raw), tz="America/New_York").where("id = '1'").first()
+    assert cleaned["created_timestamp"] == "2019-01-01 18:59:59"
