@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Groups at most this many rows are broadcast after a size check.
+# Statistics of at most this many groups are broadcast after a size check.
 MAX_BROADCAST_GROUPS = 200_000
 
 
@@ -110,9 +110,12 @@ def attach_key_stats(
     row_hash = F.xxhash64(*[F.col(c) for c in rows.columns])
     join_cols["_spread"] = F.when(is_hot, F.pmod(row_hash, F.lit(spread))).otherwise(0)
     tagged = tagged.withColumns(join_cols)
+    # Zero, but computed from the row: a literal would be folded into a
+    # post-join filter and the spread would no longer steer the shuffle.
+    cold_spread = F.least(F.col(weight_col), F.lit(0)).cast("bigint")
     cold = stats.select(
         *[F.col(k).alias(f"_ck_{k}") for k in keys],
-        F.lit(0).cast("bigint").alias("_cspread"),
+        cold_spread.alias("_cspread"),
         F.lit(True).alias("_is_cold"),
         *[F.col(c).alias(f"_cold_{c}") for c in values],
     )

@@ -40,3 +40,34 @@ def test_histograms_do_not_shuffle_rows(spark, sf001):
     df = profile.run_score_comment_histograms(spark, sf001)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan or "BroadcastNestedLoopJoin" in plan
+
+
+def test_hot_key_rows_are_scattered(spark):
+    """With one key holding 40% of the rows, no task of the join gets it whole."""
+    from pyspark.sql import functions as F
+
+    from postlens.operators.keyed import attach_key_counts
+
+    settings = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.shuffle.partitions": "16",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    previous = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        rows = spark.range(200_000).select(
+            F.when(F.col("id") % 10 < 4, F.lit("[deleted]"))
+            .otherwise(F.concat(F.lit("u"), (F.col("id") % 5000).cast("string")))
+            .alias("author"),
+            "id",
+        )
+        counts = rows.groupBy("author").agg(F.count(F.lit(1)).alias("n"))
+        joined = attach_key_counts(rows, counts, ["author"], "n", hot_threshold=1000)
+        sizes = [r["count"] for r in joined.groupBy(F.spark_partition_id().alias("p")).count().collect()]
+        assert sum(sizes) == 200_000
+        assert max(sizes) < 80_000 / 4
+    finally:
+        for k, v in previous.items():
+            spark.conf.set(k, v)
