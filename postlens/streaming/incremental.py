@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from postlens.plans.etl import (
@@ -94,9 +95,16 @@ def start_author_counts(
     return writer.start()
 
 
+COUNTS_SCHEMA = "subreddit string, author string, post_count bigint"
+
+
 def current_author_counts(spark: SparkSession, table_path: str) -> DataFrame:
-    """The current count of every (community, author) from the change log."""
-    log = spark.read.parquet(table_path)
+    """The current count of every (community, author) from the change log;
+    empty before the first batch has been written."""
+    try:
+        log = spark.read.schema(COUNTS_SCHEMA).parquet(table_path)
+    except AnalysisException:
+        return spark.createDataFrame([], COUNTS_SCHEMA)
     return log.groupBy(*AUTHOR_KEY).agg(F.max("post_count").alias("post_count"))
 
 

@@ -57,3 +57,7 @@ def test_running_counts_equal_batch_counts(spark, sf0001, scratch):
     got = sorted(tuple(r) for r in current_author_counts(spark, table).collect())
     want = sorted(tuple(r) for r in author_post_counts(clean_posts(extract_posts(raw))).collect())
     assert got == want
+
+
+def test_counts_before_any_batch_are_empty(spark, scratch):
+    assert current_author_counts(spark, os.path.join(scratch, "no-such-counts")).count() == 0
