@@ -118,9 +118,3 @@ def approx_quantiles(
         "n",
         "value",
     )
-
-
-def quantile_columns(probs: Sequence[float]) -> list[str]:
-    """Default output names of ``exact_quantiles`` for ``probs``."""
-    return [_label(q) for q in probs]
-
