@@ -61,3 +61,28 @@ def test_running_counts_equal_batch_counts(spark, sf0001, scratch):
 
 def test_counts_before_any_batch_are_empty(spark, scratch):
     assert current_author_counts(spark, os.path.join(scratch, "no-such-counts")).count() == 0
+
+
+def test_stop_after_first_batch_then_resume(spark, sf0001, scratch):
+    import time
+
+    base = os.path.join(scratch, "stream-stop")
+    source = os.path.join(base, "source")
+    os.makedirs(source, exist_ok=True)
+    raw, paths = split_into_files(spark, sf0001, os.path.join(base, "staging"), 4)
+    for i, path in enumerate(paths):
+        for f in os.listdir(path):
+            if f.endswith(".parquet"):
+                os.link(os.path.join(path, f), os.path.join(source, f"{i}-{f}"))
+    out, ckpt = os.path.join(base, "out"), os.path.join(base, "ckpt")
+    stream = read_submission_stream(spark, source, fmt="parquet", max_files_per_trigger=1)
+    query = start_incremental_clean(stream, out, ckpt, available_now=False)
+    deadline = time.time() + 120
+    while time.time() < deadline and not (query.lastProgress and query.lastProgress["numInputRows"] > 0):
+        time.sleep(0.2)
+    query.stop()
+    # Restart from the saved progress and catch up.
+    start_incremental_clean(read_submission_stream(spark, source, fmt="parquet"), out, ckpt).awaitTermination()
+    got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
+    want = sorted(tuple(r) for r in clean_posts(extract_posts(raw)).collect())
+    assert got == want
