@@ -1,7 +1,7 @@
 """Study parameters: the communities, year and cut-offs the analysis uses.
 
-Every operator takes these as arguments; the values here are the defaults of
-the original study.
+Every operator takes these as arguments; the values here are the defaults
+the jobs use.
 """
 
 # Communities of the study; names compare exactly, so "jokes" is another community.
