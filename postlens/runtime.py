@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -14,14 +15,26 @@ def work_root(spark: SparkSession) -> str:
     none, a folder under the session's warehouse directory is registered as
     the checkpoint directory, so ``DataFrame.checkpoint`` works too.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or _context_checkpoint_dir(spark)
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
         root = f"{warehouse}/postlens-work"
-        spark.sparkContext.setCheckpointDir(root)
+        try:
+            spark.sparkContext.setCheckpointDir(root)
+        except (AttributeError, NotImplementedError, PySparkException):
+            # Sessions without a local SparkContext (Spark Connect) still
+            # get the folder for written tables.
+            pass
     return root.rstrip("/")
 
 
+def _context_checkpoint_dir(spark: SparkSession) -> str | None:
+    try:
+        return spark.sparkContext.getCheckpointDir()
+    except (AttributeError, NotImplementedError, PySparkException):
+        return None
+
+
 def new_run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder under the work root for one run of ``job``."""
     return f"{work_root(spark)}/runs/{job}-{uuid.uuid4().hex[:12]}"
