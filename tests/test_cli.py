@@ -19,3 +19,28 @@ def test_batch_jobs_chain(spark, sf001, scratch):
     assert main(["featurize", os.path.join(base, "cleaned"), os.path.join(base, "features")]) == 0
     features = scan_json_typed(spark, os.path.join(base, "features"), FEATURES)
     assert features.count() > 0
+
+
+def test_parse_dump_from_text_files(spark, sf001, scratch):
+    import pyarrow.parquet as pq
+
+    from postlens.schemas import DUMP_LINES
+
+    base = os.path.join(scratch, "cli-dump")
+    table = pq.read_table(os.path.join(sf001, "dump_lines.parquet")).to_pylist()
+    by_file = {}
+    for r in table:
+        by_file.setdefault(r["file_name"], {})[r["line_no"]] = r["line"]
+    for name, lines in by_file.items():
+        path = os.path.join(base, "raw", name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8", newline="") as fh:
+            for i in range(1, max(lines) + 1):
+                fh.write(lines[i] + "\n")
+    out = os.path.join(base, "out")
+    assert main(["parse-dump", os.path.join(base, "raw"), out]) == 0
+    blank = sum(1 for r in table if r["line"].strip(" \t\r\n\f\v") == "")
+    typed = spark.read.json(os.path.join(out, "typed"))
+    assert typed.count() == len(table) - blank
+    quarantine = scan_json_typed(spark, os.path.join(out, "quarantine"), DUMP_LINES)
+    assert quarantine.count() == typed.where("corrupt").count() > 0
