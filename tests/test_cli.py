@@ -44,3 +44,26 @@ def test_parse_dump_from_text_files(spark, sf001, scratch):
     assert typed.count() == len(table) - blank
     quarantine = scan_json_typed(spark, os.path.join(out, "quarantine"), DUMP_LINES)
     assert quarantine.count() == typed.where("corrupt").count() > 0
+
+
+def test_analysis_jobs_write_their_outputs(spark, sf001, scratch):
+    from postlens.schemas import COHORTS
+
+    base = os.path.join(scratch, "cli-analysis")
+    features = os.path.join(base, "features")
+    write_json_gzip(read_table(spark, sf001, "post_features"), features)
+    assert main(["balance", features, os.path.join(base, "cohorts")]) == 0
+    assert sorted(os.listdir(os.path.join(base, "cohorts")))[-2:] == ["cohort=above", "cohort=below"]
+    cohorts = scan_json_typed(spark, os.path.join(base, "cohorts"), COHORTS)
+    sizes = {r["cohort"]: r["count"] for r in cohorts.groupBy("cohort").count().collect()}
+    assert sizes["above"] == sizes["below"]
+    assert main(["tests", os.path.join(base, "cohorts"), os.path.join(base, "tests")]) == 0
+    assert spark.read.json(os.path.join(base, "tests", "hours_and_titles")).count() == 3
+    assert spark.read.json(os.path.join(base, "tests", "post_frequency")).count() == 3
+    assert main(["compare-models", features, os.path.join(base, "models")]) == 0
+    errors = spark.read.json(os.path.join(base, "models", "errors"))
+    assert sorted(r["model"] for r in errors.collect()) == ["full", "mean_baseline", "two_feature"]
+    for name in ("predictions_full", "predictions_two_feature"):
+        preds = spark.read.option("header", True).csv(os.path.join(base, "models", name))
+        assert preds.columns == ["score", "prediction"] and preds.count() > 0
+    assert spark.read.json(os.path.join(base, "models", "coefficients")).count() == 16 + 3
