@@ -67,3 +67,28 @@ def test_analysis_jobs_write_their_outputs(spark, sf001, scratch):
         preds = spark.read.option("header", True).csv(os.path.join(base, "models", name))
         assert preds.columns == ["score", "prediction"] and preds.count() > 0
     assert spark.read.json(os.path.join(base, "models", "coefficients")).count() == 16 + 3
+
+
+def test_comment_and_stream_commands(spark, sf0001, scratch):
+    from postlens.plans.etl import author_post_counts, clean_posts, extract_comments, extract_posts
+    from postlens.schemas import COMMENTS, SUBMISSIONS
+    from postlens.streaming import current_author_counts
+
+    base = os.path.join(scratch, "cli-more")
+    comments = read_table(spark, sf0001, "post_comments")
+    write_json_gzip(comments, os.path.join(base, "raw-comments"))
+    assert main(["extract-comments", os.path.join(base, "raw-comments"), os.path.join(base, "comments")]) == 0
+    got = scan_json_typed(spark, os.path.join(base, "comments"), COMMENTS)
+    assert got.count() == extract_comments(comments).count()
+
+    raw = read_table(spark, sf0001, "submissions")
+    incoming = os.path.join(base, "incoming")
+    write_json_gzip(raw, incoming)
+    out, ckpt = os.path.join(base, "stream-out"), os.path.join(base, "stream-ckpt")
+    assert main(["stream-clean", incoming, out, ckpt]) == 0
+    typed = scan_json_typed(spark, incoming, SUBMISSIONS)
+    assert spark.read.parquet(out).count() == clean_posts(extract_posts(typed)).count()
+    table, ckpt2 = os.path.join(base, "counts"), os.path.join(base, "counts-ckpt")
+    assert main(["stream-counts", incoming, table, ckpt2]) == 0
+    want = sorted(tuple(r) for r in author_post_counts(clean_posts(extract_posts(typed))).collect())
+    assert sorted(tuple(r) for r in current_author_counts(spark, table).collect()) == want
