@@ -12,7 +12,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.plans import cohorts, etl, hypotheses, models
@@ -51,7 +51,7 @@ def _parser() -> argparse.ArgumentParser:
     return p
 
 
-def _dump_lines(spark: SparkSession, path: str):
+def _dump_lines(spark: SparkSession, path: str) -> DataFrame:
     """A parquet table of dump lines, or the dump files themselves."""
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.parquet(path)
