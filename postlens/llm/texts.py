@@ -5,13 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 # Characters of text handled at a time inside a task, which bounds its memory
 # however many rows an Arrow batch has. One longer text is handled alone.
-SLICE_CHARS = 8_000_000
+SLICE_CHARS = 4_000_000
 
 HELD_OUT_REMAINDER = 2
 
@@ -62,6 +62,25 @@ def map_texts(docs: DataFrame, schema: str, make: Callable[[], Callable[[pa.Reco
     return docs.mapInArrow(apply, out)
 
 
+def text_function(make: Callable[[], Callable[[list[str | None]], list]], returns: str) -> Callable[[Column | str], Column]:
+    """A column function of whole texts, worked out in Arrow batches.
+
+    ``make`` runs once per task and returns the function from texts to values.
+    """
+    from pyspark.sql.pandas.types import to_arrow_type
+
+    kind = to_arrow_type(DataType.fromDDL(returns))
+
+    @F.arrow_udf(returns)
+    def apply(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        each = make()
+        for column in columns:
+            batch = pa.RecordBatch.from_arrays([column], ["text"])
+            yield pa.array([value for _, texts in text_slices(iter([batch])) for value in each(texts)], kind)
+
+    return apply
+
+
 class Remembered(dict):
     """A dictionary that works out missing entries, and starts afresh at a limit.
 
@@ -80,3 +99,12 @@ class Remembered(dict):
     def trim(self) -> None:
         if len(self) > self.limit:
             self.clear()
+
+
+def fitting_sample(rows: DataFrame, size: int, *by: str) -> DataFrame:
+    """At most ``size`` rows (of each value of ``by``), those with the smallest hash of ``doc_id``."""
+    chance = F.xxhash64("doc_id", F.lit(17))
+    if not by:
+        return rows.orderBy(chance, "doc_id").limit(size)
+    order = Window.partitionBy(*by).orderBy(chance, "doc_id")
+    return rows.withColumn("nth_", F.row_number().over(order)).where(F.col("nth_") <= size).drop("nth_")
