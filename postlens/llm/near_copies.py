@@ -183,6 +183,22 @@ def near_copies(docs: DataFrame, words: int = 4, most: int = 4) -> DataFrame:
     return prints.join(named, "bits", "left").select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def keep_one_of_each(docs: DataFrame, words: int = 4, most: int = 4) -> DataFrame:
+    """The rows of ``docs`` without near-copies: of each group the smallest id stays.
+
+    Of rows that repeat an id one stays. Rows without an id can't be told apart
+    and all stay.
+    """
+    groups = materialize(near_copies(docs, words, most), "copies")
+    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
+    kept = docs.join(materialize(copies, "copies"), "doc_id", "left_anti").select(docs.columns)
+    repeated = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    if repeated.isEmpty():
+        return kept
+    repeated = materialize(repeated, "repeated")
+    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(kept.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"]))
+
+
 def run_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and group of every row of ``documents``."""
     return near_copies(read_table(spark, folder, "documents"))
