@@ -37,7 +37,7 @@ from postlens.schemas import (
     SUBMISSIONS,
 )
 from postlens.sources.dump import corrupt_lines, parse_dump_lines
-from postlens.sources.json_lines import scan_json_typed, write_json_gzip
+from postlens.sources.json_lines import scan_json_inferred, scan_json_typed, write_json_gzip
 from postlens.sources.tables import read_table
 
 FLAG_COLUMNS = ["over_18", "archived", "quarantine", "stickied"]
@@ -207,6 +207,13 @@ def dump_to_features_job(spark: SparkSession, lines: DataFrame, output_root: str
 # ---------------------------------------------------------------- table runners
 
 
+def run_read_features_inferred(spark: SparkSession, tables: str) -> DataFrame:
+    """Export the feature table as gzip JSON Lines and load it with inferred types."""
+    folder = new_run_folder(spark, "read_features_inferred")
+    write_json_gzip(read_table(spark, tables, "post_features"), folder)
+    return scan_json_inferred(spark, folder, "*.json.gz")
+
+
 def run_extract_submissions(spark: SparkSession, tables: str) -> DataFrame:
     """Study subset of the ``submissions`` table."""
     return extract_posts(read_table(spark, tables, "submissions"))
