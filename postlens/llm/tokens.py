@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable
+from struct import pack
 
 from postlens.llm.texts import Remembered
 
-# White space that no token of the tokenizers served here spans.
-_GAPS = str.maketrans("\n\t\r", "   ")
+# Words that a task remembers, some 200 bytes each.
+MEMORY_WORDS = 600_000
+
 _WORD = re.compile(r"([^\W\d_]+)([!-/:-@\[-`{-~]*)")
 
 
@@ -21,7 +23,6 @@ def word_encoder(path: str) -> Callable[[str], bytes]:
     words, go straight to the tokenizer's model; the steps before it would
     split them just there. Anything else takes the tokenizer's full path.
     """
-    import numpy as np
     from tokenizers import Tokenizer, pre_tokenizers
 
     tokenizer = Tokenizer.from_file(path)
@@ -30,22 +31,23 @@ def word_encoder(path: str) -> Callable[[str], bytes]:
     high = {i: to_bytes.pre_tokenize_str(chr(i))[0][0] for i in range(0x80, 0x100)}
 
     def packed(ids: list[int]) -> bytes:
-        return np.array(ids, "<u4").tobytes()
+        return pack(f"<{len(ids)}I", *ids)
 
     full = Remembered(lambda word: packed(tokenizer.encode(word, add_special_tokens=False).ids))
-    letters = Remembered(lambda word: packed([t.id for t in model.tokenize(word.translate(high))]))
+    letters = Remembered(lambda word: packed([t.id for t in model.tokenize(word if word.isascii() else word.translate(high))]), MEMORY_WORDS)
 
     def encode_word(word: str) -> bytes:
         parts = _WORD.fullmatch(word)
-        if parts is None or max(word) > "\xff":
+        if parts is None or not word.isascii() and max(word) > "\xff":
             return full[word]
-        return letters[parts[1].lower()] + (full[parts[2]] if parts[2] else b"")
+        core, marks = parts.groups()
+        return letters[core.lower()] + full[marks] if marks else letters[core.lower()]
 
-    words = Remembered(encode_word)
+    words = Remembered(encode_word, MEMORY_WORDS)
 
     def encode(text: str) -> bytes:
         for memory in (words, letters, full):
             memory.trim()
-        return b"".join(map(words.__getitem__, text.translate(_GAPS).split(" "))) if text else b""
+        return b"".join(map(words.__getitem__, text.replace("\n", " ").replace("\t", " ").split(" "))) if text else b""
 
     return encode
