@@ -8,6 +8,8 @@ not depend on partitioning.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,16 +42,19 @@ def cohort_sizes(features: DataFrame) -> tuple[float, int, int]:
     return row["m"], int(row["above"]), int(row["below"])
 
 
-def balance_cohorts(features: DataFrame, salt: str = SAMPLE_SALT) -> DataFrame:
+def balance_cohorts(features: DataFrame, salt: str = SAMPLE_SALT, columns: Sequence[str] | None = None) -> DataFrame:
     """Every above-mean post plus an equal number of sampled below-mean posts.
 
-    All feature columns are copied (``post_count`` is never recomputed) and
+    All feature columns are copied (``post_count`` is never recomputed), or
+    only ``columns`` besides ``id`` and ``score``, which spares reading post
+    text that a job has no use for;
     ``cohort`` is ``above`` or ``below``. The mean and the cohort size are
     computed first (two small jobs), so the returned plan is a flat union.
     Raises ``ValueError`` if there are fewer below-mean posts than
     above-mean ones.
     """
-    cols = FEATURES.fieldNames()
+    wanted = None if columns is None else {"id", "score", *columns}
+    cols = [c for c in FEATURES.fieldNames() if wanted is None or c in wanted]
     rows = features.select(*cols)
     mean, n_above, n_below = cohort_sizes(rows)
     if mean is None:
@@ -62,6 +67,17 @@ def balance_cohorts(features: DataFrame, salt: str = SAMPLE_SALT) -> DataFrame:
     return above.unionByName(drawn.select(*cols, "cohort"))
 
 
+def above_mean_posts(features: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The above-mean cohort alone, for jobs that never look at the other one.
+
+    Checks, as ``balance_cohorts`` does, that an equal sample could be drawn.
+    """
+    mean, n_above, n_below = cohort_sizes(features)
+    if n_above > n_below:
+        raise ValueError(f"{n_above} posts above the mean but only {n_below} below it")
+    return features.where(F.col("score") > F.lit(mean)).select("score", *columns, F.lit("above").alias("cohort"))
+
+
 def mean_split_check(features: DataFrame) -> DataFrame:
     """Row counts on each side of the mean and whether they add up."""
     mean = features.select(F.avg("score")).scalar()
@@ -185,11 +201,11 @@ def run_mean_split_check(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def run_active_split_check(spark: SparkSession, tables: str) -> DataFrame:
-    return active_split_check(balance_cohorts(_features(spark, tables)))
+    return active_split_check(balance_cohorts(_features(spark, tables), columns=["hour", "day_of_week"]))
 
 
 def run_common_authors(spark: SparkSession, tables: str) -> DataFrame:
-    return common_authors(balance_cohorts(_features(spark, tables)))
+    return common_authors(balance_cohorts(_features(spark, tables), columns=["author"]))
 
 
 def run_remove_common_authors(spark: SparkSession, tables: str) -> DataFrame:

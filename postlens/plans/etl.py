@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from postlens.defaults import STUDY_COMMUNITIES, STUDY_YEAR
 from postlens.functions.numeric import flags_to_int
@@ -200,8 +201,9 @@ def dump_to_features_job(spark: SparkSession, lines: DataFrame, output_root: str
     """Quarantine corrupt lines, then write the extracted, cleaned and
     featurized folders of the dump under ``output_root``."""
     root = output_root.rstrip("/")
-    typed = parse_dump_job(spark, lines, f"{root}/parsed")
-    return submissions_to_features_job(spark, typed.drop("file_name", "line_no", "corrupt"), root, tz)
+    write_json_gzip(corrupt_lines(lines), f"{root}/quarantine")
+    typed = parse_dump_lines(lines).drop("file_name", "line_no", "corrupt")
+    return submissions_to_features_job(spark, typed, root, tz)
 
 
 # ---------------------------------------------------------------- table runners
@@ -214,19 +216,27 @@ def run_read_features_inferred(spark: SparkSession, tables: str) -> DataFrame:
     return scan_json_inferred(spark, folder, "*.json.gz")
 
 
+def _written(spark: SparkSession, result: DataFrame, job: str, schema: StructType) -> DataFrame:
+    """Write a stage's result as gzip JSON Lines and return what was written."""
+    folder = new_run_folder(spark, job)
+    write_json_gzip(result, folder)
+    return scan_json_typed(spark, folder, schema)
+
+
 def run_extract_submissions(spark: SparkSession, tables: str) -> DataFrame:
     """Study subset of the ``submissions`` table."""
-    return extract_posts(read_table(spark, tables, "submissions"))
+    return _written(spark, extract_posts(read_table(spark, tables, "submissions")), "extract_submissions", SUBMISSIONS)
 
 
 def run_clean_submissions(spark: SparkSession, tables: str) -> DataFrame:
     """Cleaned study subset of the ``submissions`` table."""
-    return clean_posts(extract_posts(read_table(spark, tables, "submissions")))
+    return _written(spark, clean_posts(extract_posts(read_table(spark, tables, "submissions"))), "clean_submissions", CLEANED)
 
 
 def run_featurize_posts(spark: SparkSession, tables: str) -> DataFrame:
     """Feature table of the cleaned study subset of ``submissions``."""
-    return featurize_posts(clean_posts(extract_posts(read_table(spark, tables, "submissions"))))
+    features = featurize_posts(clean_posts(extract_posts(read_table(spark, tables, "submissions"))))
+    return _written(spark, features, "featurize_posts", FEATURES)
 
 
 def run_author_post_counts(spark: SparkSession, tables: str) -> DataFrame:
@@ -236,7 +246,7 @@ def run_author_post_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 def run_extract_comments(spark: SparkSession, tables: str) -> DataFrame:
     """Study subset of the ``post_comments`` table."""
-    return extract_comments(read_table(spark, tables, "post_comments"))
+    return _written(spark, extract_comments(read_table(spark, tables, "post_comments")), "extract_comments", COMMENTS)
 
 
 def run_submissions_to_features(spark: SparkSession, tables: str) -> DataFrame:

@@ -12,6 +12,7 @@ from postlens.operators.filters import is_active_hour, is_working_hour
 from postlens.operators.keyed import join_on_keys
 from postlens.operators.ranktest import mann_whitney_u
 from postlens.plans.cohorts import (
+    above_mean_posts,
     BALANCED_COHORTS_SQL,
     SHARED_AUTHORS_SQL,
     WITHOUT_SHARED_AUTHORS_SQL,
@@ -79,24 +80,25 @@ def _one_row(result: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- table runners
 
 
-def _balanced(spark: SparkSession, tables: str) -> DataFrame:
-    return materialize(balance_cohorts(read_table(spark, tables, "post_features")), "balanced_cohorts")
+def _balanced(spark: SparkSession, tables: str, *columns: str) -> DataFrame:
+    features = read_table(spark, tables, "post_features")
+    return materialize(balance_cohorts(features, columns=columns), "balanced_cohorts")
 
 
 def run_title_length_test(spark: SparkSession, tables: str) -> DataFrame:
-    return _one_row(title_length_test(_balanced(spark, tables)))
+    return _one_row(title_length_test(_balanced(spark, tables, "title_length")))
 
 
 def run_post_frequency_test(spark: SparkSession, tables: str) -> DataFrame:
-    return post_frequency_test(_balanced(spark, tables))
+    return post_frequency_test(_balanced(spark, tables, "subreddit", "author", "post_count"))
 
 
 def run_active_hours_test(spark: SparkSession, tables: str) -> DataFrame:
-    return active_hours_test(_balanced(spark, tables))
+    return active_hours_test(above_mean_posts(read_table(spark, tables, "post_features"), ["hour", "day_of_week"]))
 
 
 def run_working_hours_test(spark: SparkSession, tables: str) -> DataFrame:
-    return working_hours_test(_balanced(spark, tables))
+    return working_hours_test(above_mean_posts(read_table(spark, tables, "post_features"), ["hour", "day_of_week"]))
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -2,12 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postlens.schemas import SUBMISSIONS
 
 
+def is_one_object(text: Column) -> Column:
+    """Whether the text is exactly one JSON object, with nothing behind it.
+
+    Spark's JSON functions stop at the end of the first value, so the text must
+    also stand alone as an array's element and as a member's value.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    inside = F.size(F.json_object_keys(F.concat(F.lit('{"r":'), text, F.lit("}")))) == 1
+    return F.json_object_keys(text).isNotNull() & F.coalesce(alone & inside, F.lit(False))
+
+
 def parse_dump_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     """Parse dump lines into the 39 declared submission fields.
 
@@ -21,7 +32,7 @@ def parse_dump_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     text = F.col(line)
     present = lines.where(~F.coalesce(text.rlike(r"^\s*$"), F.lit(True)))
     parsed = F.from_json(text, SUBMISSIONS, {"mode": "PERMISSIVE"})
-    corrupt = F.json_object_keys(text).isNull()
+    corrupt = ~is_one_object(text)
     typed = present.select(
         "file_name", "line_no", corrupt.alias("corrupt"), parsed.alias("_rec")
     )
@@ -36,7 +47,7 @@ def corrupt_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     """The quarantine: file name, line number and raw text of corrupt lines."""
     text = F.col(line)
     return lines.where(
-        ~F.coalesce(text.rlike(r"^\s*$"), F.lit(True)) & F.json_object_keys(text).isNull()
+        ~F.coalesce(text.rlike(r"^\s*$"), F.lit(True)) & ~is_one_object(text)
     ).select("file_name", "line_no", F.col(line).alias("line"))
 
 

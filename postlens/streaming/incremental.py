@@ -30,14 +30,11 @@ def read_submission_stream(
     source: str,
     fmt: str = "json",
     max_files_per_trigger: int | None = None,
-    pattern: str | None = None,
 ) -> DataFrame:
     """Submissions arriving as files under ``source``, with the declared schema."""
     reader = spark.readStream.schema(SUBMISSIONS).format(fmt)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
     return reader.load(source)
 
 
@@ -103,16 +100,26 @@ def current_author_counts(spark: SparkSession, table_path: str) -> DataFrame:
     empty before the first batch has been written."""
     try:
         log = spark.read.schema(COUNTS_SCHEMA).parquet(table_path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], COUNTS_SCHEMA)
     return log.groupBy(*AUTHOR_KEY).agg(F.max("post_count").alias("post_count"))
 
 
+def _submissions_path(tables: str) -> str:
+    """A pattern for the table, be it one file or a folder of part files.
+
+    A stream takes a plain path for a folder; a pattern may name a file too.
+    """
+    return f"{tables.rstrip('/')}/{{submissions.parquet}}"
+
+
 def run_extract_submissions_incremental(spark: SparkSession, tables: str) -> DataFrame:
     """Stream the ``submissions`` table file through extract and clean, then
     read the appended output."""
     folder = new_run_folder(spark, "extract_submissions_incremental")
-    stream = read_submission_stream(spark, tables, fmt="parquet", pattern="submissions.parquet")
+    stream = read_submission_stream(spark, _submissions_path(tables), fmt="parquet")
     query = start_incremental_clean(stream, f"{folder}/cleaned", f"{folder}/checkpoint")
     query.awaitTermination()
     return spark.read.parquet(f"{folder}/cleaned")
@@ -121,7 +128,7 @@ def run_extract_submissions_incremental(spark: SparkSession, tables: str) -> Dat
 def run_stream_author_post_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Stream the ``submissions`` table file into running author counts."""
     folder = new_run_folder(spark, "stream_author_post_counts")
-    stream = read_submission_stream(spark, tables, fmt="parquet", pattern="submissions.parquet")
+    stream = read_submission_stream(spark, _submissions_path(tables), fmt="parquet")
     query = start_author_counts(stream, f"{folder}/counts", f"{folder}/checkpoint")
     query.awaitTermination()
     return current_author_counts(spark, f"{folder}/counts")
