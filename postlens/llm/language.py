@@ -18,6 +18,7 @@ from postlens.sources.tables import read_table
 
 # Bounds on what the word scores are learned from.
 SAMPLE_PER_LANGUAGE = 1500
+SAMPLE = 100_000
 PARTS_PER_LANGUAGE = 20_000
 
 # What a change of language between two words costs, in log probability.
@@ -144,7 +145,7 @@ def fit_languages(docs: DataFrame) -> LanguageModel:
     parts; the commonest of each language come to the driver.
     """
     known = docs.select("doc_id", "lang").where(F.col("lang").isNotNull() & ~is_held_out("doc_id"))
-    picked = fitting_sample(known, SAMPLE_PER_LANGUAGE, "lang").distinct()
+    picked = fitting_sample(known, SAMPLE_PER_LANGUAGE, "lang").distinct().limit(SAMPLE)
 
     def make():
         def each(rows, texts):
@@ -161,7 +162,7 @@ def fit_languages(docs: DataFrame) -> LanguageModel:
 
         return each
 
-    chosen = docs.select("doc_id", "lang", "text").join(picked, ["doc_id", "lang"]).select("lang", "text")
+    chosen = docs.select("doc_id", "lang", "text").join(F.broadcast(picked), ["doc_id", "lang"]).select("lang", "text")
     counts = materialize(map_texts(chosen, "lang string, part string, n long", make).groupBy("lang", "part").agg(F.sum("n").alias("n")), "language-parts")
     totals = dict(counts.where("part not like 'script %'").groupBy("lang").agg(F.sum("n")).collect())
     languages = sorted(totals)
