@@ -56,7 +56,7 @@ SCRIPTS = [
 _STARTS = [start for start, _ in SCRIPTS]
 
 # Words that a task remembers, which bounds its memory.
-MEMORY_WORDS = 300_000
+MEMORY_WORDS = 200_000
 
 
 def script_of(character: str) -> str:

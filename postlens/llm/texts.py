@@ -11,7 +11,7 @@ from pyspark.sql.types import DataType, StructType
 
 # Characters of text handled at a time inside a task, which bounds its memory
 # however many rows an Arrow batch has. One longer text is handled alone.
-SLICE_CHARS = 4_000_000
+SLICE_CHARS = 2_000_000
 
 HELD_OUT_REMAINDER = 2
 
@@ -88,7 +88,7 @@ class Remembered(dict):
     bounds a task's memory whatever the vocabulary.
     """
 
-    def __init__(self, work: Callable, limit: int = 300_000):
+    def __init__(self, work: Callable, limit: int = 150_000):
         super().__init__()
         self.work, self.limit = work, limit
 

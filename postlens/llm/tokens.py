@@ -9,7 +9,7 @@ from struct import pack
 from postlens.llm.texts import Remembered
 
 # Words that a task remembers, some 200 bytes each.
-MEMORY_WORDS = 600_000
+MEMORY_WORDS = 400_000
 
 _WORD = re.compile(r"([^\W\d_]+)([!-/:-@\[-`{-~]*)")
 

@@ -111,7 +111,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     picked = toxic.select("doc_id", F.lit(True).alias("toxic")).unionByName(others.select("doc_id", F.lit(False).alias("toxic")))
 
     def make():
-        codes = Remembered(word_features)
+        codes = Remembered(word_features, 40_000)
 
         def each(rows, texts):
             codes.trim()
