@@ -214,7 +214,7 @@ def run_remove_common_authors(spark: SparkSession, tables: str) -> DataFrame:
 
 def run_cohort_summary(spark: SparkSession, tables: str) -> DataFrame:
     features = _features(spark, tables)
-    return cohort_summary(features, materialize(balance_cohorts(features), "balanced_cohorts"))
+    return cohort_summary(features, materialize(balance_cohorts(features, columns=["title_length"]), "balanced_cohorts"))
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -19,6 +19,7 @@ from postlens.operators.quantiles import approx_quantiles, exact_quantiles
 from postlens.plans.cohorts import (
     BALANCED_COHORTS_SQL,
     WITHOUT_SHARED_AUTHORS_SQL,
+    above_mean_posts,
     balance_cohorts,
     remove_common_authors,
 )
@@ -245,16 +246,17 @@ def run_cohort_score_histograms(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def run_cohort_title_length_histograms(spark: SparkSession, tables: str) -> DataFrame:
-    return cohort_title_length_histograms(balance_cohorts(_features(spark, tables)))
+    return cohort_title_length_histograms(balance_cohorts(_features(spark, tables), columns=["title_length"]))
 
 
 def run_post_count_histograms(spark: SparkSession, tables: str) -> DataFrame:
-    balanced = materialize(balance_cohorts(_features(spark, tables)), "balanced_cohorts")
+    columns = ["subreddit", "author", "post_count"]
+    balanced = materialize(balance_cohorts(_features(spark, tables), columns=columns), "balanced_cohorts")
     return post_count_histograms(balanced)
 
 
 def run_active_hours_score_histograms(spark: SparkSession, tables: str) -> DataFrame:
-    return active_hours_score_histograms(balance_cohorts(_features(spark, tables)))
+    return active_hours_score_histograms(above_mean_posts(_features(spark, tables), ["hour", "day_of_week"]))
 
 
 def run_scatter_densities(spark: SparkSession, tables: str) -> DataFrame:
