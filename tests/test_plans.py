@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from postlens.plans import cohorts, diagnostics, etl, hypotheses, profile
+from postlens.sources.tables import read_table
 
 
 def plan_text(df) -> str:
@@ -10,19 +11,19 @@ def plan_text(df) -> str:
 
 
 def test_study_filters_reach_the_scan(spark, sf001):
-    plan = plan_text(etl.run_extract_submissions(spark, sf001))
+    plan = plan_text(etl.extract_posts(read_table(spark, sf001, "submissions")))
     assert "PushedFilters: [IsNotNull(year), In(subreddit, [AskReddit,Jokes,Showerthoughts]), EqualTo(year,2019)]" in plan
 
 
 def test_cleaning_reads_only_needed_columns(spark, sf001):
-    plan = plan_text(etl.run_clean_submissions(spark, sf001))
+    plan = plan_text(etl.clean_posts(etl.extract_posts(read_table(spark, sf001, "submissions"))))
     assert "ReadSchema: struct<archived:boolean,author:string,created_utc:string" in plan
     assert "media" not in plan and "permalink" not in plan
 
 
 def test_no_python_udfs_in_any_plan(spark, sf001):
     frames = [
-        etl.run_featurize_posts(spark, sf001),
+        etl.featurize_posts(etl.clean_posts(etl.extract_posts(read_table(spark, sf001, "submissions")))),
         profile.run_feature_describe(spark, sf001),
         profile.run_scatter_densities(spark, sf001),
         cohorts.run_remove_common_authors(spark, sf001),
