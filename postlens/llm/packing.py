@@ -19,7 +19,7 @@ SEQUENCE_TOKENS = 2048
 END_ID = 1
 
 # Ids that a task holds while it packs them together.
-BUFFER_TOKENS = 4_000_000
+BUFFER_TOKENS = 1_000_000
 
 # Cost of a piece of n tokens: LINEAR * n for the dense layers, and n * n for
 # attention within the piece. In a layer 1024 wide the dense part weighs as

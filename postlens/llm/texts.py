@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-# Characters of text handled at a time inside a task, which bounds its memory
+# Bytes of text handled at a time inside a task, which bounds its memory
 # however many rows an Arrow batch has. One longer text is handled alone.
-SLICE_CHARS = 2_000_000
+SLICE_BYTES = 1_000_000
 
 HELD_OUT_REMAINDER = 2
 
@@ -30,16 +33,18 @@ def is_held_out(doc_id: Column | str) -> Column:
 def text_slices(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[tuple[pa.RecordBatch, list[str]]]:
     """Yield each batch in slices of bounded text, with the texts as strings.
 
-    A null text is given as None.
+    A null text is given as None. Only one slice's texts exist as strings at a
+    time, and what Arrow no longer uses goes back to the system after each
+    batch, as a worker process outlives its task.
     """
     for batch in batches:
-        texts = batch.column(text).to_pylist()
-        start = size = 0
-        for i, value in enumerate(texts):
-            size += len(value or "")
-            if size >= SLICE_CHARS or i == len(texts) - 1:
-                yield batch.slice(start, i + 1 - start), texts[start : i + 1]
-                start, size = i + 1, 0
+        column = batch.column(text)
+        sizes = pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+        part = (np.cumsum(sizes) - sizes) // SLICE_BYTES
+        starts = np.flatnonzero(np.diff(part, prepend=-1)).tolist()
+        for start, end in pairwise([*starts, len(column)]):
+            yield batch.slice(start, end - start), column.slice(start, end - start).to_pylist()
+        pa.default_memory_pool().release_unused()
 
 
 def map_texts(docs: DataFrame, schema: str, make: Callable[[], Callable[[pa.RecordBatch, list[str]], dict]]) -> DataFrame:
