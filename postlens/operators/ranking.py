@@ -25,21 +25,6 @@ SKETCH_ACCURACY = 10_000
 # Groups whose sketch edges may be broadcast (about 8 KB each).
 MAX_EDGE_GROUPS = 2_000
 
-# Distinct values of one group that a single task may sort or hold in a map.
-# Groups are measured first; only above this bound is the bucketed form used.
-MAX_VALUES_PER_TASK = 2_000_000
-
-
-def fits_one_task(rows: DataFrame, value: str, by: Sequence[str]) -> bool:
-    """Whether every group's distinct values fit one task (one small job).
-
-    Distinct values are estimated with HyperLogLog sketches combined
-    map-side, so only sketches are shuffled; a 2x margin covers the
-    estimate's error.
-    """
-    row = rows.groupBy(*by).agg(F.approx_count_distinct(value, 0.02).alias("_d")).agg(F.max("_d")).first()
-    return 2 * int(row[0] or 0) <= MAX_VALUES_PER_TASK
-
 
 def _count_below(edges: Column, value: Column, size: int) -> Column:
     """Number of sorted ``edges`` below ``value``, by binary search.
@@ -69,7 +54,6 @@ def with_rank_offsets(
     weight: str,
     by: Sequence[str] = (),
     buckets: int = DEFAULT_BUCKETS,
-    one_task: bool | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Add ``before``: the total ``weight`` of rows of the group with a smaller value.
 
@@ -78,16 +62,8 @@ def with_rank_offsets(
     ranked rows (with ``_bucket``) and the bucket table (``by``, ``_bucket``,
     ``_bucket_weight``, ``_bucket_before``), which lets callers find the
     bucket holding a given position without scanning values.
-
-    Groups whose distinct values fit one task (``one_task``, estimated here
-    unless the caller already knows) are ranked with one window per group;
-    larger ones go through the buckets.
     """
     by = list(by)
-    if one_task is None:
-        one_task = fits_one_task(per_value, value, by)
-    if one_task:
-        return _ranked_in_one_task(per_value, value, weight, by)
     probs = [i / buckets for i in range(1, buckets)]
     edges = per_value.groupBy(*by).agg(
         F.percentile_approx(value, probs, SKETCH_ACCURACY).alias("_edges")
@@ -120,18 +96,3 @@ def with_rank_offsets(
         "_bucket_before", "_local_before"
     )
     return ranked, bucket_table
-
-
-def _ranked_in_one_task(
-    per_value: DataFrame, value: str, weight: str, by: list[str]
-) -> tuple[DataFrame, DataFrame]:
-    """Same result when every group's distinct values fit one task: a single
-    window per group, and one bucket per group."""
-    order = Window.partitionBy(*by).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = per_value.withColumns(
-        {"_bucket": F.lit(0), "before": F.coalesce(F.sum(weight).over(order), F.lit(0))}
-    )
-    bucket_table = per_value.groupBy(*by).agg(F.sum(weight).alias("_bucket_weight")).withColumns(
-        {"_bucket": F.lit(0), "_bucket_before": F.lit(0).cast("bigint")}
-    )
-    return ranked, bucket_table

@@ -10,7 +10,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from postlens.functions.numeric import erfc
-from postlens.operators import ranking
 from postlens.operators.describe import describe
 from postlens.operators.filters import label_by_mean
 from postlens.operators.histograms import histogram, histogram_2d, kernel_density
@@ -33,10 +32,7 @@ def test_describe_single_value_has_no_deviation(spark):
     assert r["n"] == 1 and r["std"] is None and r["p50"] == 5.0
 
 
-@pytest.mark.parametrize("bucketed", [False, True])
-def test_exact_quantiles_match_numpy(spark, monkeypatch, bucketed):
-    if bucketed:
-        monkeypatch.setattr(ranking, "MAX_VALUES_PER_TASK", 0)
+def test_exact_quantiles_match_numpy(spark):
     rng = random.Random(7)
     rows = [(g, float(rng.randint(-50, 500) if g != "c" else rng.random())) for g in "abc" for _ in range(300)]
     rows += [("d", 3.0)]

@@ -8,7 +8,6 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from postlens.operators import ranking
 from postlens.operators.ranktest import mann_whitney_u
 
 
@@ -38,10 +37,7 @@ def test_hand_computed_example(spark):
     assert r["p_value"] == pytest.approx(0.133277, abs=1e-6)
 
 
-@pytest.mark.parametrize("bucketed", [False, True])
-def test_matches_pair_count_per_group(spark, monkeypatch, bucketed):
-    if bucketed:
-        monkeypatch.setattr(ranking, "MAX_VALUES_PER_TASK", 0)
+def test_matches_pair_count_per_group(spark):
     rng = random.Random(13)
     data = {}
     rows = []
