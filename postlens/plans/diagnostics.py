@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from postlens.operators.histograms import histogram, histogram_2d, kernel_density
 from postlens.operators.keyed import attach_group_stats
+from postlens.plans.models import model_input, predict_held_out
 from postlens.plans.profile import histogram_2d_sql, histogram_sql
+from postlens.runtime import new_run_folder
+from postlens.sources.csv_files import scan_predictions_csv
 from postlens.sources.tables import read_table
 
 RESIDUAL_BINS = 30
@@ -108,6 +111,14 @@ def run_residual_diagnostics(spark: SparkSession, tables: str) -> DataFrame:
     return residual_diagnostics(_predictions(spark, tables))
 
 
+def run_model_to_residual_diagnostics(spark: SparkSession, tables: str) -> DataFrame:
+    """Fit the full model, export its held-out predictions as CSV, read them
+    back and return the residual panels."""
+    path = f"{new_run_folder(spark, 'model_to_residual_diagnostics')}/predictions"
+    predict_held_out(model_input(read_table(spark, tables, "post_features")), path)
+    return residual_diagnostics(scan_predictions_csv(spark, path))
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statements of what the diagnostics return, over ``score_predictions``.
 

@@ -10,8 +10,10 @@ folder instead.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -60,6 +62,14 @@ def extract_posts(
     return filter_year(filter_communities(raw, communities), year)
 
 
+def is_complete_post() -> Column:
+    """Whether a raw submission has every value that the cleaned table needs."""
+    derived = {"created_on", "created_timestamp", "retrieved_timestamp", "age"}
+    present = [F.col(c).isNotNull() for c in CLEANED_REQUIRED if c not in derived]
+    times = [parse_epoch_seconds(F.col("created_utc")).isNotNull(), F.col("retrieved_on").between(MIN_EPOCH, MAX_EPOCH)]
+    return reduce(and_, present + times)
+
+
 def clean_posts(extracted: DataFrame, tz: str = "UTC") -> DataFrame:
     """The cleaned table: parsed creation time, UTC text times and age.
 
@@ -68,19 +78,9 @@ def clean_posts(extracted: DataFrame, tz: str = "UTC") -> DataFrame:
     cleaned columns are dropped; NULLs elsewhere do not matter. ``id`` is
     carried along outside that check. ``year`` and ``month`` are copied.
     """
-    created = parse_epoch_seconds(F.col("created_utc"))
-    posts = extracted.select(
-        "id",
-        created.alias("created_on"),
-        "retrieved_on",
-        "year", "month", "subreddit", "author", "over_18", "gilded", "archived",
-        "quarantine", "stickied", "num_comments", "score", "title", "selftext",
-    )
     # The derived columns are NULL exactly when their inputs are NULL or out
-    # of range, so checking the inputs first drops the same rows without
-    # computing the text times and ages twice.
-    required = [c for c in CLEANED_REQUIRED if c not in ("created_timestamp", "retrieved_timestamp", "age")]
-    complete = drop_incomplete(posts, required).where(F.col("retrieved_on").between(MIN_EPOCH, MAX_EPOCH))
+    # of range, so incomplete rows go before text times and ages are computed.
+    complete = extracted.where(is_complete_post()).withColumn("created_on", parse_epoch_seconds(F.col("created_utc")))
     complete = complete.withColumns(
         {
             "created_timestamp": format_utc("created_on", tz),

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import os
 
+import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from postlens.plans import diagnostics, profile
+from postlens.plans import diagnostics, models, profile
+from tests.compare import assert_same_rows
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -56,3 +58,13 @@ def test_approximate_quantiles_within_bound(spark, folder):
         at_or_below = np.searchsorted(vals, row["value"], side="right")
         assert below <= row["q"] * n + 0.001 * n
         assert at_or_below >= row["q"] * n - 0.001 * n
+
+
+def test_panels_of_a_fitted_model(spark, tables_root, scratch):
+    """Predictions that went through CSV give the panels of the predictions themselves."""
+    folder = os.path.join(tables_root, "sf0.01")
+    held_out = models.run_predict_held_out(spark, folder).select("score", "prediction").toPandas()
+    con = duckdb.connect()
+    con.register("score_predictions", held_out)
+    got = [tuple(r) for r in diagnostics.run_model_to_residual_diagnostics(spark, folder).collect()]
+    assert_same_rows(got, con.execute(diagnostics.RESIDUAL_DIAGNOSTICS_SQL).fetchall())
