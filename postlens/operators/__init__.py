@@ -25,7 +25,6 @@ from postlens.operators.regression import (
     mean_prediction,
     predict,
     regression_errors,
-    residuals,
 )
 from postlens.operators.sampling import sample_lowest_hash, split_label
 
@@ -54,7 +53,6 @@ __all__ = [
     "mean_prediction",
     "predict",
     "regression_errors",
-    "residuals",
     "sample_lowest_hash",
     "score_tiers",
     "split_label",
