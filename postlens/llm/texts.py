@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 
@@ -30,12 +31,21 @@ def is_held_out(doc_id: Column | str) -> Column:
     return fold(doc_id) == HELD_OUT_REMAINDER
 
 
+def return_memory() -> None:
+    """Give memory that is free inside this process back to the system.
+
+    A worker process outlives its task, and would keep it from the executor.
+    """
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # only the GNU C library has it
+        trim(0)
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[tuple[pa.RecordBatch, list[str]]]:
     """Yield each batch in slices of bounded text, with the texts as strings.
 
     A null text is given as None. Only one slice's texts exist as strings at a
-    time, and what Arrow no longer uses goes back to the system after each
-    batch, as a worker process outlives its task.
+    time, and free memory goes back to the system after each batch.
     """
     for batch in batches:
         column = batch.column(text)
@@ -44,7 +54,8 @@ def text_slices(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterat
         starts = np.flatnonzero(np.diff(part, prepend=-1)).tolist()
         for start, end in pairwise([*starts, len(column)]):
             yield batch.slice(start, end - start), column.slice(start, end - start).to_pylist()
-        pa.default_memory_pool().release_unused()
+        del batch, column
+        return_memory()
 
 
 def map_texts(docs: DataFrame, schema: str, make: Callable[[], Callable[[pa.RecordBatch, list[str]], dict]]) -> DataFrame:
@@ -90,12 +101,15 @@ class Remembered(dict):
     """A dictionary that works out missing entries, and starts afresh at a limit.
 
     Words repeat so often that most work on them is done once; the limit
-    bounds a task's memory whatever the vocabulary.
+    bounds a task's memory whatever the vocabulary. Work that looks up other
+    entries is a method ``work`` of a subclass.
     """
 
-    def __init__(self, work: Callable, limit: int = 150_000):
+    def __init__(self, work: Callable | None = None, limit: int = 150_000):
         super().__init__()
-        self.work, self.limit = work, limit
+        self.limit = limit
+        if work:
+            self.work = work
 
     def __missing__(self, key):
         value = self[key] = self.work(key)

@@ -9,45 +9,57 @@ from struct import pack
 from postlens.llm.texts import Remembered
 
 # Words that a task remembers, some 200 bytes each.
-MEMORY_WORDS = 400_000
+MEMORY_WORDS = 300_000
 
 _WORD = re.compile(r"([^\W\d_]+)([!-/:-@\[-`{-~]*)")
 
 
-def word_encoder(path: str) -> Callable[[str], bytes]:
-    """A function from a text to its ids, as little-endian unsigned 32-bit bytes.
+class WordIds(Remembered):
+    """From a word to its ids, as little-endian unsigned 32-bit bytes.
 
-    For tokenizer files that lower-case text and never join words across white
-    space. The ids are those of encoding the whole text without special tokens
-    added. Letters of Latin-1 with punctuation behind them, which is most
-    words, go straight to the tokenizer's model; the steps before it would
-    split them just there. Anything else takes the tokenizer's full path.
+    Letters of Latin-1 with punctuation behind them, which is most words, go
+    straight to the tokenizer's model; the steps before it would split them just
+    there. Anything else takes the tokenizer's full path.
     """
-    from tokenizers import Tokenizer, pre_tokenizers
 
-    tokenizer = Tokenizer.from_file(path)
-    model = tokenizer.model
-    to_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-    high = {i: to_bytes.pre_tokenize_str(chr(i))[0][0] for i in range(0x80, 0x100)}
+    def __init__(self, path: str):
+        from tokenizers import Tokenizer, pre_tokenizers
 
-    def packed(ids: list[int]) -> bytes:
-        return pack(f"<{len(ids)}I", *ids)
+        super().__init__(limit=MEMORY_WORDS)
+        tokenizer = Tokenizer.from_file(path)
+        self.model = tokenizer.model
+        to_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.high = {i: to_bytes.pre_tokenize_str(chr(i))[0][0] for i in range(0x80, 0x100)}
+        self.full = Remembered(lambda word: _packed(tokenizer.encode(word, add_special_tokens=False).ids))
 
-    full = Remembered(lambda word: packed(tokenizer.encode(word, add_special_tokens=False).ids))
-    letters = Remembered(lambda word: packed([t.id for t in model.tokenize(word if word.isascii() else word.translate(high))]), MEMORY_WORDS)
-
-    def encode_word(word: str) -> bytes:
+    def work(self, word: str) -> bytes:
         parts = _WORD.fullmatch(word)
         if parts is None or not word.isascii() and max(word) > "\xff":
-            return full[word]
+            return self.full[word]
         core, marks = parts.groups()
-        return letters[core.lower()] + full[marks] if marks else letters[core.lower()]
+        if marks:
+            return self[core.lower()] + self.full[marks]
+        if core != (lower := core.lower()):
+            return self[lower]
+        return _packed([t.id for t in self.model.tokenize(word if word.isascii() else word.translate(self.high))])
+
+
+def _packed(ids: list[int]) -> bytes:
+    return pack(f"<{len(ids)}I", *ids)
 
-    words = Remembered(encode_word, MEMORY_WORDS)
+
+def word_encoder(path: str) -> Callable[[str], bytes]:
+    """A function from a text to its ids, as little-endian unsigned 32-bit bytes.
+
+    For tokenizer files that lower-case text and never join words across white
+    space. The ids are those of encoding the whole text without special tokens
+    added.
+    """
+    words = WordIds(path)
 
     def encode(text: str) -> bytes:
-        for memory in (words, letters, full):
-            memory.trim()
+        words.trim()
+        words.full.trim()
         return b"".join(map(words.__getitem__, text.replace("\n", " ").replace("\t", " ").split(" "))) if text else b""
 
     return encode
