@@ -15,9 +15,13 @@ SHARE = 1.5
 MOST_COPIES = 2
 SEED = 7
 
-# Steps in which a source's ranks are first summed. One task then orders this
-# share of a source's documents, as numbers only.
+# Steps in which a source's ranks are first summed. One task then orders one
+# step of a source's documents, or as many as hold this many documents that may
+# fit, as numbers only.
 STEPS = 4096
+BLOCK = 4096
+
+PASSES = "array<struct<most: double, rank: double, place: bigint>>"
 
 
 def word_count(text: Column | str) -> Column:
@@ -76,50 +80,100 @@ def _ranked(rows: DataFrame, plan: DataFrame, most: int) -> DataFrame:
     )
 
 
-def _cuts(rows: DataFrame, plan: DataFrame, most: int) -> DataFrame:
-    """For each source, the last rank whose document gets one more copy, and the
-    document that best fills the words still missing then."""
-    ranked = _ranked(rows, plan, most)
-    left = F.col("target") - F.col("certain")
-    certain = ranked.groupBy("source").agg(F.sum(F.col("whole") * F.col("size")).alias("certain"), F.first("target").alias("target")).select(F.col("source").alias("at"), left.alias("left"))
+def _go_on(ranked: DataFrame, state: DataFrame) -> DataFrame:
+    """Take further documents in order of rank, and pass over those larger than the words left.
+
+    ``state`` has for each source (``at``) the words left, the next step to look
+    at, and ``passes``: a document is taken if one of them ends after it and
+    allows its size. Steps that fit as a whole are taken by their sums. From the
+    first that doesn't, a block of documents is gone through one by one.
+    """
     step = F.floor(F.col("rank") * STEPS)
-    order = Window.partitionBy("source").orderBy("step")
-    steps = ranked.where("rank is not null").groupBy("source", step.alias("step")).agg(F.sum("size").alias("words"))
-    summed = steps.withColumn("before", F.sum("words").over(order) - F.col("words"))
-    crossed = (
-        summed.join(certain, F.col("source").eqNullSafe(F.col("at")))
-        .where((F.col("before") <= F.col("left")) & (F.col("left") < F.col("before") + F.col("words")))
-        .select("at", "left", "before", F.col("step").alias("crossed"))
+    order = Window.partitionBy("at").orderBy("step")
+    open_still = ranked.join(state.drop("passes"), F.col("source").eqNullSafe(F.col("at"))).where((F.col("size") > 0) & (F.col("size") <= F.col("left")) & (step >= F.col("next")))
+    steps = open_still.groupBy("at", step.alias("step")).agg(F.sum("size").alias("words"), F.count("*").alias("docs"), F.first("left").alias("left"))
+    summed = steps.withColumn("before", F.sum("words").over(order) - F.col("words")).withColumn("beyond", F.col("before") + F.col("words") > F.col("left"))
+    counted = summed.withColumn("seen", F.sum(F.when(F.col("beyond"), F.col("docs")).otherwise(0)).over(order) - F.col("docs"))
+    spans = counted.groupBy(F.col("at").alias("of_source")).agg(
+        F.min(F.when(F.col("beyond"), F.col("step"))).alias("start"),
+        F.max(F.when(F.col("beyond") & (F.col("seen") < BLOCK), F.col("step"))).alias("through"),
+        F.sum(F.when(~F.col("beyond"), F.col("words")).otherwise(0)).alias("whole_steps"),
     )
-    # Only the documents of the step in which the target is crossed are put in order.
-    inside = Window.partitionBy("source").orderBy("rank", "place")
-    last = (
-        ranked.join(crossed, F.col("source").eqNullSafe(F.col("at")) & (step == F.col("crossed")))
-        .withColumn("reached", F.col("before") + F.sum("size").over(inside))
-        .groupBy("source")
-        .agg(
-            F.max(F.when(F.col("reached") <= F.col("left"), F.struct("rank", "place", "reached"))).alias("last"),
-            F.first("left").alias("left"),
-            F.first("before").alias("before"),
-            F.first("crossed").alias("crossed"),
-        )
-        .select(
-            F.col("source").alias("at"),
-            F.coalesce("last.rank", F.col("crossed") / STEPS).alias("cut_rank"),
-            F.coalesce("last.place", F.lit(-1)).alias("cut_place"),
-            (F.col("left") - F.coalesce("last.reached", "before")).alias("gap"),
-        )
+    spans = materialize(
+        state.join(spans, F.col("at").eqNullSafe(F.col("of_source")), "left").select(
+            "at",
+            "left",
+            "passes",
+            (F.col("left") - F.coalesce("whole_steps", F.lit(0))).alias("room"),
+            F.coalesce("start", F.lit(STEPS + 1)).alias("start"),
+            (F.coalesce("through", F.lit(STEPS)) + 1).alias("end"),
+        ),
+        "mix-spans",
+    )
+    block = (
+        ranked.join(spans.select("at", "room", "start", "end"), F.col("source").eqNullSafe(F.col("at")))
+        .where((F.col("size") > 0) & (F.col("size") <= F.col("room")) & (step >= F.col("start")) & (step < F.col("end")))
+        .groupBy(F.col("at").alias("of_source"))
+        .agg(F.sort_array(F.collect_list(F.struct("rank", "place", "size"))).alias("block"))
     )
-    miss = F.abs(F.col("size") - F.col("gap"))
+
+    def state_of(left: Column, most: Column, passes: Column) -> Column:
+        return F.struct(left.alias("left"), most.alias("most"), passes.cast(PASSES).alias("passes"))
+
+    def take(so_far: Column, doc: Column) -> Column:
+        ended = F.array(_pass(so_far["most"], doc["rank"], doc["place"]))
+        return (
+            F.when(doc["size"] <= so_far["left"], state_of(so_far["left"] - doc["size"], so_far["most"], so_far["passes"]))
+            .when(doc["size"] <= so_far["most"], state_of(so_far["left"], so_far["left"], F.concat(so_far["passes"], ended)))
+            .otherwise(so_far)
+        )
+
+    def before_step(most: Column, number: str) -> Column:
+        return F.array(_pass(most, F.col(number) / STEPS, F.lit(-1)))
+
+    first = state_of(F.col("room"), F.col("room"), F.concat("passes", before_step(F.col("left"), "start")))
+    gone = spans.join(block, F.col("at").eqNullSafe(F.col("of_source")), "left").withColumn("gone", F.coalesce(F.aggregate("block", first, take), first))
+    return gone.select("at", F.col("gone.left").alias("left"), F.col("end").alias("next"), F.concat("gone.passes", before_step(F.col("gone.most"), "end")).cast(PASSES).alias("passes"))
+
+
+def _pass(most: Column, rank: Column, place: Column) -> Column:
+    return F.struct(most.cast("double").alias("most"), rank.cast("double").alias("rank"), place.cast("long").alias("place"))
+
+
+def _passes_with_it() -> Column:
+    """For each pass, whether it takes a document, or an earlier one did and it still fits."""
+    return F.transform("passes", lambda p: (F.col("size") <= p["most"]) & (F.struct("rank", "place") < F.struct(p["rank"], p["place"])))
+
+
+def _cuts(rows: DataFrame, plan: DataFrame, most: int) -> DataFrame:
+    """For each source, the passes in which documents get one more copy, and a last document.
+
+    Smaller and smaller documents fill the words left, and few are small enough
+    to fill the last of them. So the end may be taken back to where some pass
+    began, if one other document fills the words left there better.
+    """
+    ranked = _ranked(rows, plan, most)
+    left = F.first("target") - F.sum(F.col("whole") * F.col("size"))
+    state = ranked.groupBy(F.col("source").alias("at")).agg(left.alias("left")).select("at", "left", F.lit(0).cast("long").alias("next"), F.array().cast(PASSES).alias("passes"))
+    ranked, state = ranked.where("rank is not null"), materialize(state, "mix-left")
+    while not state.where((F.col("next") <= STEPS) & (F.col("left") >= 1)).isEmpty():
+        state = materialize(_go_on(ranked, state), "mix-left")
+    state = state.withColumn("passes", F.concat("passes", F.array(_pass(F.col("left"), F.lit(-1), F.lit(-1)))))
+    # A document can come last after the passes before the one that takes it.
+    free = F.col("taken_in") == 0
+    ends = F.transform("passes", lambda p, i: F.struct(F.abs(F.col("size") - p["most"]).alias("miss"), (-i).alias("back"), "rank", "place"))
+    ends = F.filter(ends, lambda e: (e["back"] < 0) & (e["miss"] < F.col("left")) & (free | (F.col("taken_in") > -e["back"])))
     fits = (
-        ranked.join(last, F.col("source").eqNullSafe(F.col("at")))
-        .where((F.struct("rank", "place") > F.struct("cut_rank", "cut_place")) & (miss < F.col("gap")))
+        ranked.join(state.where("left > 0"), F.col("source").eqNullSafe(F.col("at")))
+        .where("size > 0")
+        .withColumn("taken_in", F.array_position(_passes_with_it(), True))
         .groupBy("source")
-        .agg(F.min(F.struct(miss.alias("miss"), "rank", "place")).alias("fit"))
-        .select(F.col("source").alias("fit_at"), F.col("fit.rank").alias("fit_rank"), F.col("fit.place").alias("fit_place"))
+        .agg(F.min(F.array_min(ends)).alias("fit"))
+        .select(F.col("source").alias("fit_at"), "fit")
     )
-    cuts = last.join(fits, F.col("at").eqNullSafe(F.col("fit_at")), "left")
-    return plan.join(cuts, F.col("of").eqNullSafe(F.col("at")), "left").select(*plan.columns, "cut_rank", "cut_place", "fit_rank", "fit_place")
+    cuts = state.join(fits, F.col("at").eqNullSafe(F.col("fit_at")), "left").withColumn("passes", F.when(F.col("fit").isNull(), F.col("passes")).otherwise(F.slice("passes", 1, -F.col("fit.back"))))
+    cuts = cuts.select("at", "passes", F.col("fit.rank").alias("fit_rank"), F.col("fit.place").alias("fit_place"))
+    return plan.join(cuts, F.col("of").eqNullSafe(F.col("at")), "left").select(*plan.columns, "passes", "fit_rank", "fit_place")
 
 
 def _mixed(docs: DataFrame, weights: Sequence[float], share: float, most: int, preference: str | None) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -135,9 +189,10 @@ def _mixed(docs: DataFrame, weights: Sequence[float], share: float, most: int, p
 
 def _copies(rows: DataFrame, cuts: DataFrame, most: int) -> DataFrame:
     ranked = _ranked(rows, cuts, most)
-    me = F.struct("rank", "place")
-    chosen = (me <= F.struct("cut_rank", "cut_place")) | F.coalesce(me == F.struct("fit_rank", "fit_place"), F.lit(False))
-    return ranked.withColumn("copies", (F.col("whole") + F.when(F.col("rank").isNotNull() & F.col("cut_rank").isNotNull() & chosen, 1).otherwise(0)).cast("int"))
+    last = F.coalesce(F.struct("rank", "place") == F.struct("fit_rank", "fit_place"), F.lit(False))
+    # A document without words takes no room, so its own chance decides.
+    chosen = F.col("rank").isNotNull() & F.when(F.col("size") > 0, F.array_contains(_passes_with_it(), True) | last).otherwise(F.col("rank") <= 0.5)
+    return ranked.withColumn("copies", (F.col("whole") + F.when(chosen, 1).otherwise(0)).cast("int"))
 
 
 def mixing_plan(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHARE, most: int = MOST_COPIES, preference: str | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ from zlib import crc32
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from postlens.llm.language import fit_languages, identify_languages
 from postlens.llm.licenses import Automaton, scan_licenses, split_words
@@ -111,6 +112,14 @@ def test_mix_meets_targets_with_whole_documents(spark):
     assert mix_sources(docs).count() == sum(r["taken"] // r["size"] for r in plan)
 
 
+def test_mix_passes_over_documents_that_do_not_fit(spark):
+    # One document holds a fifth of each source's words.
+    rows = [(1000 * s + i, "w " * (1000 if i == 0 else 1 + i % 40), None, f"{s:02}", 0.0, 0) for s in range(24) for i in range(200)]
+    plan = mixing_plan(spark.createDataFrame(rows, SCHEMA)).withColumn("source", F.floor(F.col("doc_id") / 1000))
+    sums = plan.groupBy("source").agg(F.first("target"), F.sum("taken")).collect()
+    assert len(sums) == 24 and all(abs(taken - target) <= 2 for _, target, taken in sums)
+
+
 def test_packing_keeps_every_id_once(spark, odd, tokenizer):
     from tokenizers import Tokenizer
 
