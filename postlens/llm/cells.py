@@ -126,7 +126,8 @@ def search_cells(
     """
     if not (head := vectors.agg(F.max(F.size("vector"))).first()[0]):
         return queries.sparkSession.createDataFrame([], "query_id long, rank int, id long, score double")
-    first = vectors.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).toArrow()
+    # A row that stood in the sample more than once would raise the first bounds too far.
+    first = vectors.distinct().orderBy(F.xxhash64("id"), "id").limit(SAMPLE).toArrow()
     sample = matrix(first.column("vector"), head)
     centres = spread_centres(shape(sample), cells)
     same = Window.partitionBy("vector").orderBy("id")

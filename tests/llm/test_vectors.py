@@ -44,6 +44,15 @@ def test_approximate_search_finds_most(spark, points):
     assert np.mean([len({*got[q]} & {*expected[q]}) / 5 for q in got]) >= 0.9
 
 
+def test_repeated_rows_count_once(spark, points):
+    rows = [(i, [float(x) for x in p]) for i, p in enumerate(points[300:360])]
+    table = spark.createDataFrame(rows, "id long, vector array<double>")
+    for search in (largest_products, nearest_by_cosine):
+        once = found(search(table, table.where("id % 20 = 0")))
+        assert all(len(v) == 5 for v in once.values())
+        assert found(search(table.union(table).union(table), table.where("id % 20 = 0"))) == once
+
+
 def test_small_empty_and_unusable_tables(spark):
     rows = [(0, [1.0, 2.0]), (1, None), (2, []), (3, [float("nan"), 1.0]), (4, [None, 1.0]), (5, [float("inf"), 0.0]), (6, [1.0, 1.0])]
     table = spark.createDataFrame(rows, "id long, vector array<double>").where(finite("vector"))
