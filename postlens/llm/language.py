@@ -5,7 +5,7 @@ from __future__ import annotations
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Callable
-from itertools import chain
+from itertools import chain, groupby
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -55,25 +55,34 @@ SCRIPTS = [
 ]
 _STARTS = [start for start, _ in SCRIPTS]
 
-# Words that a task remembers, which bounds its memory.
-MEMORY_WORDS = 200_000
+# Letters of a longer word are scored in pieces of this length.
+PIECE = 40
+
+# Pieces of words that a task remembers, which bounds its memory.
+MEMORY_PIECES = 200_000
 
 
 def script_of(character: str) -> str:
     return SCRIPTS[bisect_right(_STARTS, ord(character)) - 1][1]
 
 
-def word_parts(word: str) -> tuple[str, list[str]]:
-    """The letters of a word in lower case, and its runs of three with its ends
-    marked; a short word is also a part as a whole."""
+def word_pieces(word: str) -> list[str]:
+    """The letters of a word in lower case, cut at changes of script and after every 40.
+
+    Where text has no spaces, a word is a whole stretch of it.
+    """
     core = word.lower()
     if not core.isalpha():
         core = "".join(filter(str.isalpha, core))
-    if not core:
-        return core, []
-    framed = f"^{core[:40]}$"
+    runs = [core] if core.isascii() else ["".join(run) for _, run in groupby(core, script_of)]
+    return [run[i : i + PIECE] for run in runs for i in range(0, len(run), PIECE)]
+
+
+def piece_parts(piece: str) -> list[str]:
+    """The runs of three letters of a piece with its ends marked; a short piece is also a part as a whole."""
+    framed = f"^{piece}$"
     parts = list(map("".join, zip(framed, framed[1:], framed[2:], strict=False)))
-    return core, [*parts, framed] if 3 < len(framed) < 7 else parts
+    return [*parts, framed] if 3 < len(framed) < 7 else parts
 
 
 class LanguageModel:
@@ -87,50 +96,55 @@ class LanguageModel:
         self.script = {name: i for i, name in enumerate(names)}
         self.allowed = np.array([scripts.get(name, np.zeros(len(languages), bool)) for name in names], bool).reshape(len(names), len(languages))
 
-    def score_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Letters of each word, and its score in each language, 0 for the best.
+    def score_pieces(self, pieces: list[str]) -> np.ndarray:
+        """Score of each piece in each language, 0 for the best.
 
-        Only languages written in the word's script are candidates.
+        Only languages written in the piece's script are candidates.
         """
         unknown, find = len(self.parts), self.parts.get
-        letters, scripts, sizes, flat = [], [], [], []
-        for word in words:
-            core, parts = word_parts(word)
-            letters.append(len(core))
-            scripts.append(self.script[script_of(core[0])] if core else 0)
-            sizes.append(len(parts) + 1)
+        scripts, sizes, flat = [], [], []
+        for piece in pieces:
+            parts = piece_parts(piece)
+            scripts.append(self.script[script_of(piece[0])])
+            sizes.append(len(parts))
             flat += [find(p, unknown) for p in parts]
-            flat.append(unknown + 1)
-        table = np.vstack([self.scores, np.zeros((1, len(self.languages)), np.float32)])
-        starts = np.cumsum(sizes) - sizes
-        total = np.add.reduceat(table[flat], starts) / 2
+        if not pieces:
+            return np.zeros((0, len(self.languages)), np.float32)
+        total = np.add.reduceat(self.scores[flat], np.cumsum(sizes) - sizes) / 2
         total[~self.allowed[scripts]] = -1e3
         total -= total.max(1, keepdims=True)
-        total[np.array(letters) == 0] = 0
-        return np.array(letters), np.maximum(total, -30)
+        return np.maximum(total, -30)
 
     def scorer(self) -> Callable[[list[str | None]], list[dict]]:
         k = len(self.languages)
         switch = (SWITCH * (np.eye(k) - 1)).astype(np.float32)
         ids: dict[str, int] = {}
+        # Each word's first piece and number of pieces, and each piece's letters and scores.
+        first, many = np.zeros(0, int), np.zeros(0, int)
         letters, scores = np.zeros(0, int), np.zeros((0, k), np.float32)
 
         def score(texts: list[str | None]) -> list[dict]:
-            nonlocal letters, scores
+            nonlocal first, many, letters, scores
             words = [(text or "").split() for text in texts]
             lengths = np.array([len(w) for w in words])
             if not lengths.any() or not k:
                 return [{"lang": UNDECIDED, "score": 0.0} for _ in texts]
-            if len(ids) > MEMORY_WORDS:
+            if max(len(ids), len(letters)) > MEMORY_PIECES:
                 ids.clear()
-                letters, scores = letters[:0], scores[:0]
+                first, many, letters, scores = first[:0], many[:0], letters[:0], scores[:0]
             if new := list(dict.fromkeys(w for w in chain.from_iterable(words) if w not in ids)):
                 ids.update(zip(new, range(len(ids), len(ids) + len(new)), strict=True))
-                more = self.score_words(new)
-                letters, scores = np.concatenate([letters, more[0]]), np.concatenate([scores, more[1]])
-            flat = np.fromiter(map(ids.__getitem__, chain.from_iterable(words)), np.int64, lengths.sum())
-            spans = viterbi(scores[flat], lengths, switch)
-            text_of = np.repeat(np.arange(len(texts)), lengths)
+                cut = list(map(word_pieces, new))
+                pieces, sizes = list(chain.from_iterable(cut)), np.array(list(map(len, cut)))
+                first, many = np.concatenate([first, len(letters) + np.cumsum(sizes) - sizes]), np.concatenate([many, sizes])
+                letters, scores = np.concatenate([letters, np.array(list(map(len, pieces)), int)]), np.concatenate([scores, self.score_pieces(pieces)])
+            word = np.fromiter(map(ids.__getitem__, chain.from_iterable(words)), np.int64, lengths.sum())
+            sizes = many[word]
+            flat = np.repeat(first[word] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+            text_of = np.repeat(np.repeat(np.arange(len(texts)), lengths), sizes)
+            if not len(flat):
+                return [{"lang": UNDECIDED, "score": 0.0} for _ in texts]
+            spans = viterbi(scores[flat], np.bincount(text_of, minlength=len(texts)), switch)
             held = np.bincount(text_of * k + spans, letters[flat], k * len(texts)).reshape(-1, k)
             total, best = held.sum(1), held.argmax(1)
             return [{"lang": self.languages[b], "score": float(h[b] / t)} if t else {"lang": UNDECIDED, "score": 0.0} for h, b, t in zip(held, best, total, strict=True)]
@@ -150,14 +164,11 @@ def fit_languages(docs: DataFrame) -> LanguageModel:
     def make():
         def each(rows, texts):
             counts: Counter = Counter()
-            seen = Remembered(word_parts)
+            seen = Remembered(lambda word: [("script " + script_of(piece[0]), *piece_parts(piece)) for piece in word_pieces(word)])
             for lang, text in zip(rows.column("lang").to_pylist(), texts, strict=True):
                 for word, n in Counter((text or "").split()).items():
-                    core, parts = seen[word]
-                    for part in parts:
+                    for part in chain.from_iterable(seen[word]):
                         counts[lang, part] += n
-                    if core:
-                        counts[lang, "script " + script_of(core[0])] += n
             return {"lang": [k[0] for k in counts], "part": [k[1] for k in counts], "n": list(counts.values())}
 
         return each
@@ -187,7 +198,7 @@ def commonest_parts(counts: DataFrame, size: int) -> DataFrame:
 def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """``doc_id``, ``held_out``, ``lang_pred`` and ``score`` for every row.
 
-    Each word has a score per language of its script, and the best path over
+    Each word, or piece of a long one, has a score per language of its script, and the best path over
     the whole text, which pays for every switch, cuts it into spans of one
     language. The prediction is the language with most letters, and the score
     its share of them. A text that is null or has no letter is ``und``.

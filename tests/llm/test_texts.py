@@ -174,6 +174,17 @@ def test_templates_accept_optional_and_free_wording():
     assert not says("copyright one two three four all rights reserved") and not says("copyright x all the rights reserved")
 
 
+def test_languages_inside_text_without_spaces(spark):
+    # Made-up texts, each of a few repeated words.
+    said = {"de": "guten morgen zusammen", "en": "hello there everybody", "el": "καλημέρα σε όλους", "ru": "доброе утро всем"}
+    docs = spark.createDataFrame([(i, text, lang, None, 0.0, 0) for lang, text in said.items() for i in range(20)], SCHEMA)
+    joined = {lang: text.replace(" ", "") for lang, text in said.items()}
+    texts = [joined["ru"] + joined["el"] * 9, joined["en"] * 3 + joined["de"] * 30, "12 34", None, joined["ru"]]
+    found = fit_languages(docs).scorer()(texts)
+    assert [f["lang"] for f in found] == ["el", "de", "und", "und", "ru"]
+    assert 0.8 < found[0]["score"] < 1 and 0.8 < found[1]["score"] < 1
+
+
 def test_classifiers_on_held_out_documents(spark, tables_root):
     docs, labels = (spark.read.parquet(os.path.join(tables_root, "sf0.1", f"{t}.parquet")) for t in ("documents", "labels"))
     model = fit_toxicity(docs, labels)
