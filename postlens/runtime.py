@@ -52,6 +52,42 @@ def materialize(df: DataFrame, job: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+class Versions:
+    """An intermediate table that each step of a job replaces.
+
+    ``write`` computes the next version from the one before, and then deletes
+    that one, which only this object wrote. So a long job holds two versions at
+    most, and a lost executor recomputes from the last one.
+    """
+
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark = spark
+        self.folder = new_run_folder(spark, job)
+        self.number = 0
+
+    def write(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` and read it back; DataFrames of older versions end here."""
+        path = f"{self.folder}/version-{self.number}"
+        df.write.parquet(path)
+        if self.number:
+            remove_folder(self.spark, f"{self.folder}/version-{self.number - 1}")
+        self.number += 1
+        return self.spark.read.parquet(path)
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job has made itself in this run.
+
+    Sessions without a local JVM (Spark Connect) leave it in place.
+    """
+    try:
+        jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+    except (AttributeError, PySparkException):
+        return
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(conf).delete(folder, True)
+
+
 def build_session(app_name: str = "postlens") -> SparkSession:
     """Session for the command-line jobs: adaptive execution on, UTC clock,
     streaming state in RocksDB so large author-count state spills to disk.
