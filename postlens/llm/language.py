@@ -58,7 +58,11 @@ _STARTS = [start for start, _ in SCRIPTS]
 # Letters of a longer word are scored in pieces of this length.
 PIECE = 40
 
-# Pieces of words that a task remembers, which bounds its memory.
+# Marks around words, which say nothing of their language.
+MARKS = "".join(chr(c) for c in range(33, 127) if not chr(c).isalpha())
+
+# Pieces of words that a task remembers, which bounds its memory. Beyond it, the
+# words used most stay.
 MEMORY_PIECES = 200_000
 
 
@@ -119,26 +123,35 @@ class LanguageModel:
         k = len(self.languages)
         switch = (SWITCH * (np.eye(k) - 1)).astype(np.float32)
         ids: dict[str, int] = {}
+        uses = np.zeros(0, int)
         # Each word's first piece and number of pieces, and each piece's letters and scores.
         first, many = np.zeros(0, int), np.zeros(0, int)
         letters, scores = np.zeros(0, int), np.zeros((0, k), np.float32)
 
         def score(texts: list[str | None]) -> list[dict]:
-            nonlocal first, many, letters, scores
-            words = [(text or "").split() for text in texts]
+            nonlocal ids, uses, first, many, letters, scores
+            # Only letters count, whatever their case, so words are known without the rest.
+            words = [[word.strip(MARKS) for word in (text or "").lower().split()] for text in texts]
             lengths = np.array([len(w) for w in words])
             if not lengths.any() or not k:
                 return [{"lang": UNDECIDED, "score": 0.0} for _ in texts]
             if max(len(ids), len(letters)) > MEMORY_PIECES:
-                ids.clear()
-                first, many, letters, scores = first[:0], many[:0], letters[:0], scores[:0]
+                kept = np.argsort(-uses, kind="stable")[: MEMORY_PIECES // 4]
+                kept = kept[np.cumsum(many[kept]) <= MEMORY_PIECES // 2]
+                names = list(ids)
+                ids = {names[i]: n for n, i in enumerate(kept.tolist())}
+                flat = np.repeat(first[kept] - np.cumsum(many[kept]) + many[kept], many[kept]) + np.arange(many[kept].sum())
+                many, uses, letters, scores = many[kept], uses[kept] // 2, letters[flat], scores[flat]
+                first = np.cumsum(many) - many
             if new := list(dict.fromkeys(w for w in chain.from_iterable(words) if w not in ids)):
                 ids.update(zip(new, range(len(ids), len(ids) + len(new)), strict=True))
                 cut = list(map(word_pieces, new))
                 pieces, sizes = list(chain.from_iterable(cut)), np.array(list(map(len, cut)))
+                uses = np.concatenate([uses, np.zeros(len(new), int)])
                 first, many = np.concatenate([first, len(letters) + np.cumsum(sizes) - sizes]), np.concatenate([many, sizes])
                 letters, scores = np.concatenate([letters, np.array(list(map(len, pieces)), int)]), np.concatenate([scores, self.score_pieces(pieces)])
             word = np.fromiter(map(ids.__getitem__, chain.from_iterable(words)), np.int64, lengths.sum())
+            uses += np.bincount(word, minlength=len(uses))
             sizes = many[word]
             flat = np.repeat(first[word] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
             text_of = np.repeat(np.repeat(np.arange(len(texts)), lengths), sizes)
@@ -155,11 +168,13 @@ class LanguageModel:
 def fit_languages(docs: DataFrame) -> LanguageModel:
     """Learn word parts from documents with a language, outside the held-out fold.
 
-    A bounded number of documents of each language takes part. Spark counts the
-    parts; the commonest of each language come to the driver.
+    A bounded number of documents of each language takes part, with an equal
+    share of the bound on all for each. Spark counts the parts; the commonest of
+    each language come to the driver.
     """
     known = docs.select("doc_id", "lang").where(F.col("lang").isNotNull() & ~is_held_out("doc_id"))
-    picked = fitting_sample(known, SAMPLE_PER_LANGUAGE, "lang").distinct().limit(SAMPLE)
+    share = SAMPLE // max(1, known.select("lang").distinct().count())
+    picked = fitting_sample(known, max(1, min(SAMPLE_PER_LANGUAGE, share)), "lang").distinct()
 
     def make():
         def each(rows, texts):

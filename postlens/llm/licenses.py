@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +15,8 @@ from postlens.sources.tables import read_table
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
 # License notices as templates. Wording between <<beginOptional>> and
-# <<endOptional>> may be absent, and <<var>> stands for up to FREE_WORDS words
-# of any kind. All other words must stand as given, case and punctuation aside.
+# <<endOptional>> may be absent, and <<var>> stands for any number of words of
+# any kind. All other words must stand as given, case and punctuation aside.
 TEMPLATES = {
     "apache-2.0": [
         "licensed under the apache license <<beginOptional>>version<<endOptional>> 2.0",
@@ -30,12 +31,18 @@ TEMPLATES = {
         "licensed under the gnu general public license <<beginOptional>>as published by the free software foundation<<endOptional>> <<beginOptional>>either<<endOptional>> version 3",
         "it under the terms of the gnu general public license as published by the free software foundation, either version 3 of the license",
     ],
+    "gpl-2.0": ["it under the terms of the gnu general public license as published by the free software foundation; either version 2 of the license"],
+    "lgpl": [
+        "licensed under the <<beginOptional>>gnu<<endOptional>> lesser general public license",
+        "it under the terms of the gnu lesser general public license as published by the free software foundation",
+    ],
+    "mpl-2.0": ["this source code form is subject to the terms of the mozilla public license, v. 2.0"],
+    "bsd": ["redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"],
     "cc-by-4.0": ["licensed under <<beginOptional>>a<<endOptional>> <<beginOptional>>creative commons<<endOptional>> cc by 4.0"],
     "cc-by-sa-4.0": ["licensed under <<beginOptional>>a<<endOptional>> <<beginOptional>>creative commons<<endOptional>> cc by-sa 4.0"],
     "cc-by-nc-4.0": ["licensed under <<beginOptional>>a<<endOptional>> <<beginOptional>>creative commons<<endOptional>> cc by-nc 4.0"],
     "all-rights-reserved": ["copyright <<beginOptional>>c<<endOptional>> <<var>> all rights reserved"],
 }
-FREE_WORDS = 12
 
 # ASCII upper case becomes lower case; every other ASCII character that is no
 # letter or digit parts words. Bytes of other characters belong to words.
@@ -49,16 +56,17 @@ def split_words(text: str | None) -> list[bytes]:
 
 
 class Automaton:
-    """A template as a chain of steps over words, with ways around optional ones.
+    """A template as a chain of states over words, with ways around optional ones.
 
-    ``steps[i]`` is the word that leads from state i to i + 1, or None where
-    any word may stand or be missing; ``around[i]`` is a state reached from i
-    without a word.
+    ``steps[i]`` is the word that leads from state i to i + 1, or None if no word
+    does; ``around[i]`` holds the states reached from i without a word. In a
+    state of ``free`` any word may pass.
     """
 
-    def __init__(self, template: str, free_words: int = FREE_WORDS):
+    def __init__(self, template: str):
         self.steps: list[bytes | None] = []
-        self.around: dict[int, int] = {}
+        self.around: defaultdict[int, set[int]] = defaultdict(set)
+        self.free: set[int] = set()
         opened: list[int] = []
         for i, part in enumerate(_MARKUP.split(template)):
             if i % 2 == 0:
@@ -66,33 +74,40 @@ class Automaton:
             elif part == "beginOptional":
                 opened.append(len(self.steps))
             elif part == "endOptional":
-                self.around[opened.pop()] = len(self.steps)
+                self.around[opened.pop()].add(len(self.steps))
             else:
-                for _ in range(free_words):
-                    self.around[len(self.steps)] = len(self.steps) + 1
-                    self.steps.append(None)
-        self.starts = {self.steps[i] for i in self._open({0}) if i < len(self.steps)}
-        skipped = {i for a, b in self.around.items() for i in range(a, b)}
+                # A state of its own, entered and left without a word.
+                for at in (len(self.steps), len(self.steps) + 1):
+                    self.around[at].add(at + 1)
+                self.free.add(len(self.steps) + 1)
+                self.steps += [None, None]
+        self.words = {w for w in self.steps if w}
+        self.first = self._open({0})
+        skipped = {i for a, ends in self.around.items() for b in ends for i in range(a, b)}
         # The longest wording that can't be missing: texts without it are passed over.
         self.needed = max((w for i, w in enumerate(self.steps) if w and i not in skipped), key=len)
 
     def _open(self, states: set[int]) -> set[int]:
-        states, todo = set(states), list(states)
+        """``states`` and all that are reached from them without a word."""
+        found, todo = set(states), list(states)
         while todo:
-            if (on := self.around.get(todo.pop())) is not None and on not in states:
-                states.add(on)
-                todo.append(on)
-        return states
-
-    def accepts(self, words: Sequence[bytes], at: int) -> bool:
-        """Whether the template matches words from position ``at`` on."""
-        states = self._open({0})
-        while len(self.steps) not in states:
-            if not states or at == len(words):
-                return False
-            states = self._open({i + 1 for i in states if self.steps[i] is None or self.steps[i] == words[at]})
-            at += 1
-        return True
+            new = self.around.get(todo.pop(), set()) - found
+            found |= new
+            todo += new
+        return found
+
+    def found_in(self, words: Sequence[bytes]) -> bool:
+        """Whether the template matches anywhere, in one pass over the words."""
+        states: set[int] = set()
+        for word in words:
+            if word in self.words:
+                states = states | self.first
+                states = self._open({i + 1 for i in states if i < len(self.steps) and self.steps[i] == word} | (states & self.free))
+                if len(self.steps) in states:
+                    return True
+            elif states:
+                states = self._open(states & self.free)
+        return False
 
 
 def scan_licenses(docs: DataFrame, phrases: Mapping[str, str] = PHRASES, templates: Mapping[str, Sequence[str]] = TEMPLATES) -> DataFrame:
@@ -126,7 +141,7 @@ def scan_licenses(docs: DataFrame, phrases: Mapping[str, str] = PHRASES, templat
             if any(w in line for w in needed):
                 known = set(words)
                 for automaton, label in compiled:
-                    if automaton.needed in known and label not in labels and any(w in automaton.starts and automaton.accepts(words, i) for i, w in enumerate(words)):
+                    if automaton.needed in known and label not in labels and automaton.found_in(words):
                         labels.add(label)
             score = 1.0 if labels else 0.5 if base else 0.0
             return len(words), len(places), min(places, default=None), max(places, default=None), ",".join(sorted(base)), ",".join(sorted(base | labels)), score

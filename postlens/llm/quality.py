@@ -98,21 +98,29 @@ class QualityModel:
         return score
 
 
+def spread_lines(count: int, size: int = SAMPLE_LINES) -> np.ndarray:
+    """At most ``size`` of ``count`` lines, in order and spread evenly over all of them."""
+    lines = np.arange(count)
+    if count <= size:
+        return lines
+    return np.sort(np.argsort(lines * 2_654_435_761 % 2**32)[:size])
+
+
 def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """Learn from labelled documents outside the held-out fold.
 
     ``labels`` gives ``quality`` (0 or 1) per ``doc_id``. Every line takes its
-    document's label. Spark works out the features of a bounded sample, and only
-    those numbers come to the driver. Without labels every line is undecided.
+    document's label; of a long document, lines from its whole length take part,
+    with their neighbours' features. Spark works out the features of a bounded
+    sample, and only those numbers come to the driver. Without labels every line is undecided.
     """
     known = labels.where(~is_held_out("doc_id") & F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").alias("quality"))
     picked = fitting_sample(known, SAMPLE)
 
     def make():
         def each(rows, texts):
-            texts = ["\n".join((t or "").split("\n", SAMPLE_LINES)[:SAMPLE_LINES]) for t in texts]
             features, lines, _ = line_features(texts)
-            parts = np.split(features, np.cumsum(lines)[:-1])
+            parts = [p[spread_lines(len(p))] for p in np.split(features, np.cumsum(lines)[:-1])]
             return {"quality": rows.column("quality"), "features": [p.ravel().tolist() for p in parts]}
 
         return each

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
+from postlens.operators.keyed import attach_group_stats
+
 # Bytes of text handled at a time inside a task, which bounds its memory
 # however many rows an Arrow batch has. One longer text is handled alone.
 SLICE_BYTES = 1_000_000
@@ -121,9 +123,17 @@ class Remembered(dict):
 
 
 def fitting_sample(rows: DataFrame, size: int, *by: str) -> DataFrame:
-    """At most ``size`` rows (of each value of ``by``), those with the smallest hash of ``doc_id``."""
+    """At most ``size`` rows (of each value of ``by``), those with the smallest hash of ``doc_id``.
+
+    Counts say below which hash these rows lie, give or take five standard
+    deviations, so only about as many rows as are wanted get sorted.
+    """
     chance = F.xxhash64("doc_id", F.lit(17))
+    enough = size + 5 * size**0.5 + 25
+    below = lambda count: chance.cast("double") <= enough / count * 2.0**64 - 2.0**63
     if not by:
-        return rows.orderBy(chance, "doc_id").limit(size)
+        return rows.where(below(F.lit(max(1, rows.count())))).orderBy(chance, "doc_id").limit(size)
+    counts = rows.groupBy(*by).agg(F.count(F.lit(1)).alias("rows_"))
     order = Window.partitionBy(*by).orderBy(chance, "doc_id")
-    return rows.withColumn("nth_", F.row_number().over(order)).where(F.col("nth_") <= size).drop("nth_")
+    few = attach_group_stats(rows, counts, by).where(below(F.col("rows_"))).drop("rows_")
+    return few.withColumn("nth_", F.row_number().over(order)).where(F.col("nth_") <= size).drop("nth_")

@@ -11,7 +11,9 @@ from postlens.llm.texts import Remembered
 # Words that a task remembers, some 200 bytes each.
 MEMORY_WORDS = 300_000
 
-_WORD = re.compile(r"([^\W\d_]+)([!-/:-@\[-`{-~]*)")
+# Letters, and then ASCII punctuation. Superscript digits and fractions count as
+# word characters of regular expressions, but as numbers to the tokenizer.
+_WORD = re.compile(r"([^\W\d_\xb2\xb3\xb9\xbc-\xbe]+)([!-/:-@\[-`{-~]*)")
 
 
 class WordIds(Remembered):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterable
 from itertools import chain
@@ -25,13 +26,32 @@ FEATURES = 512
 EVIDENCE = 5.0
 
 THRESHOLD = 0.3
+
+# Longer runs without white space are read in parts, and parts without any mark
+# between them in pieces of a few letters.
+LONGEST_WORD = 40
+PIECES = (2, 5)
+_PART = re.compile(r"[^\W_]+")
+
 _AROUND = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum())
 
 
+def text_words(text: str | None) -> list[str]:
+    """The words of a text; long runs give their parts, or pieces that overlap."""
+    words = (text or "").split()
+    if max(map(len, words), default=0) <= LONGEST_WORD:
+        return words
+    found = []
+    for word in words:
+        for part in [word] if len(word) <= LONGEST_WORD else _PART.findall(word):
+            found += [part] if len(part) <= LONGEST_WORD else [part[i : i + n] for n in PIECES for i in range(len(part) - n + 1)]
+    return found
+
+
 def word_features(word: str) -> tuple[int, ...]:
     """Codes of a word and of its beginnings, as inflected words share a stem."""
     core = word.strip(_AROUND).lower()
-    if not core or len(core) > 40:
+    if not core:
         return ()
     whole = core.encode("utf-8", "surrogatepass")
     return tuple(crc32(core[:n].encode("utf-8", "surrogatepass"), n) for n in (4, 5, 6, 7) if len(core) > n) + (crc32(whole),)
@@ -61,7 +81,7 @@ class ToxicityModel:
             found.trim()
             scores = []
             for text in texts:
-                features = text_features(chain.from_iterable(map(found.__getitem__, (text or "").split())))
+                features = text_features(chain.from_iterable(map(found.__getitem__, text_words(text))))
                 logit = self.bias + sum(self.weights.get(f, 0.0) for f in features)
                 scores.append(float(1 / (1 + np.exp(-np.clip(logit, -30, 30)))))
             return scores
@@ -115,7 +135,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
 
         def each(rows, texts):
             codes.trim()
-            return {"toxic": rows.column("toxic"), "codes": [text_features(chain.from_iterable(map(codes.__getitem__, (t or "").split()))) for t in texts]}
+            return {"toxic": rows.column("toxic"), "codes": [text_features(chain.from_iterable(map(codes.__getitem__, text_words(t)))) for t in texts]}
 
         return each
 

@@ -11,14 +11,17 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from postlens.llm import language
 from postlens.llm.language import fit_languages, identify_languages
 from postlens.llm.licenses import Automaton, scan_licenses, split_words
 from postlens.llm.mixing import mix_sources, mixing_plan
 from postlens.llm.near_copies import keep_one_of_each, linked_rows, near_copies
 from postlens.llm.packing import pack_documents
 from postlens.llm.pii import find_personal_data, mask_personal_data, pattern_spans
-from postlens.llm.quality import fit_quality, score_quality
-from postlens.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
+from postlens.llm.quality import fit_quality, score_quality, spread_lines
+from postlens.llm.texts import fitting_sample
+from postlens.llm.tokens import word_encoder
+from postlens.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity, text_words, word_features
 
 SCHEMA = "doc_id long, text string, lang string, source string, score double, count long"
 EMPTY_LABELS = "doc_id long, quality int, toxic int"
@@ -168,10 +171,69 @@ def test_keys_are_found_and_masked(spark):
 
 
 def test_templates_accept_optional_and_free_wording():
-    notice = Automaton("copyright <<var>> all <<beginOptional>>of the<<endOptional>> rights reserved", free_words=3)
-    says = lambda text: notice.accepts(split_words(text), 0)
-    assert says("Copyright (c) 2020 Someone. All rights reserved") and says("copyright all of the rights reserved.")
-    assert not says("copyright one two three four all rights reserved") and not says("copyright x all the rights reserved")
+    notice = Automaton("copyright <<var>> all <<beginOptional>>of the<<endOptional>> rights reserved")
+    says = lambda text, automaton=notice: automaton.found_in(split_words(text))
+    assert says("Copyright (c) 2020 Someone. All rights reserved") and says("x copyright all of the rights reserved.")
+    assert says("Copyright (c) 1979, 1980, 1983, 1986, 1988, 1989 The Regents of the University of California. All rights reserved.")
+    assert not says("all rights reserved copyright") and not says("copyright x all the rights reserved") and not says("")
+    nested = Automaton("<<beginOptional>><<beginOptional>>the<<endOptional>> apache<<endOptional>> license")
+    assert all(says(text, nested) for text in ("license", "apache license", "the apache license"))
+    inner = Automaton("a <<beginOptional>><<var>> b<<endOptional>> c")
+    assert says("a c", inner) and says("a x y b c", inner) and not says("a x c", inner)
+
+
+def test_license_phrases_equal_a_plain_search(spark, odd):
+    # Made-up notices among odd texts.
+    texts = ["CC BY cc-by, ccby cc é by", "All rights RESERVED all rights reserved" * 2, "general public\nlicense", *[r["text"] for r in odd.collect()]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    phrases = {("cc", "by"): "cc-by", ("general", "public", "license"): "gpl", ("all", "rights", "reserved"): "reserved"}
+    for row in scan_licenses(docs).collect():
+        folded = "".join(c.lower() if c.isascii() else c for c in texts[row["doc_id"]] or "")
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", folded)
+        places = [(i, label) for i in range(len(words)) for phrase, label in phrases.items() if tuple(words[i : i + len(phrase)]) == phrase]
+        at = [i for i, _ in places]
+        assert (row["n_words"], row["n_base"], row["first_word"], row["last_word"]) == (len(words), len(at), min(at, default=None), max(at, default=None))
+        assert row["base_labels"] == ",".join(sorted({label for _, label in places}))
+
+
+def test_ids_equal_those_of_the_tokenizer(tokenizer):
+    from tokenizers import Tokenizer
+
+    whole, encode = Tokenizer.from_file(tokenizer), word_encoder(tokenizer)
+    rng = np.random.default_rng(9)
+    letters = [*map(chr, range(32, 127)), *map(chr, range(0xA0, 0x100)), *"abcdefgh \n\t" * 8]
+    texts = ["km² x² 1½ a¼b", *("".join(rng.choice(letters, rng.integers(1, 30))) for _ in range(5000))]
+    assert [np.frombuffer(encode(t), "<u4").tolist() for t in texts] == [e.ids for e in whole.encode_batch(texts, add_special_tokens=False)]
+
+
+def test_samples_are_the_smallest_hashes(spark):
+    rows = spark.range(0, 60_000, 1, 40).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 50 == 0, "rare").otherwise("common").alias("lang"))
+    ranked = rows.withColumn("chance", F.xxhash64("doc_id", F.lit(17))).toPandas().sort_values("chance")
+    assert {r[0] for r in fitting_sample(rows, 1500).select("doc_id").collect()} == set(ranked.doc_id[:1500])
+    found = fitting_sample(rows, 1500, "lang").toPandas()
+    for lang, size in (("common", 1500), ("rare", 1200)):
+        assert set(found.doc_id[found.lang == lang]) == set(ranked.doc_id[ranked.lang == lang][:size])
+
+
+def test_long_documents_are_sampled_over_their_whole_length():
+    assert spread_lines(7).tolist() == list(range(7))
+    for count in (101, 1000, 12_345):
+        lines = spread_lines(count, 100)
+        assert len(set(lines)) == 100 and np.diff(lines, prepend=0, append=count).max() < 4 * count / 100 + 2
+
+
+def test_toxic_words_joined_by_marks_or_nothing_count():
+    # Made-up words.
+    assert text_words("one two") == ["one", "two"] and text_words(None) == []
+    joined = ",".join(["badword", "harmless"] * 9)
+    assert text_words(joined) == ["badword", "harmless"] * 9
+    assert {"badwo", "ba"} <= set(text_words("badword" * 9)) and word_features("badwo")[0] == word_features("badword")[0]
+
+
+def test_every_language_is_learned(spark, monkeypatch):
+    monkeypatch.setattr(language, "SAMPLE", 160)
+    texts = [(i, chr(97 + i % 80 % 9) * 3 + " " + chr(97 + i % 80 // 9) * 4, f"l{i % 80}") for i in range(8000)]
+    assert len(fit_languages(spark.createDataFrame(texts, "doc_id long, text string, lang string")).languages) == 80
 
 
 def test_languages_inside_text_without_spaces(spark):
@@ -191,6 +253,8 @@ def test_classifiers_on_held_out_documents(spark, tables_root):
     scored = score_toxicity(docs, model).where("held_out").join(labels, "doc_id").toPandas()
     assert (scored.predicted == scored.toxic).mean() > 0.95 and scored.predicted[scored.toxic == 1].mean() > 0.85
     assert drop_toxic(docs, model).columns == docs.columns
+    joined = docs.withColumn("text", F.regexp_replace("text", r"\s+", ",")).join(labels.where("toxic = 1"), "doc_id", "left_semi")
+    assert score_toxicity(joined, model).where("held_out").agg(F.avg("predicted")).first()[0] > 0.85
     scored = score_quality(docs, fit_quality(docs, labels)).where("held_out").join(labels, "doc_id").toPandas()
     assert (scored.predicted == scored.quality).mean() > 0.97
     scored = identify_languages(docs, fit_languages(docs)).where("held_out").join(docs.select("doc_id", "lang"), "doc_id").toPandas()
