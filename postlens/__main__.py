@@ -46,6 +46,8 @@ def _parser() -> argparse.ArgumentParser:
     job("balance", "feature table -> one folder per cohort", "input", "output")
     job("tests", "balanced cohorts -> rank tests as JSON Lines", "input", "output")
     job("compare-models", "feature table -> errors, predictions, coefficients", "input", "output_root")
+    job("fit-model", "feature table -> stored full model", "input", "model")
+    job("score", "raw submissions -> expected scores by a stored model", "input", "model", "output")
     job("stream-clean", "arriving submission files -> appended cleaned rows", "source", "output", "checkpoint")
     job("stream-counts", "arriving submission files -> running author counts", "source", "table", "checkpoint")
     return p
@@ -91,6 +93,11 @@ def main(argv: list[str] | None = None) -> int:
     elif a.job == "compare-models":
         errors = models.compare_models_job(spark, scan_json_typed(spark, a.input, FEATURES), a.output_root)
         write_json_gzip(errors, f"{a.output_root}/errors")
+    elif a.job == "fit-model":
+        models.fit_and_save(scan_json_typed(spark, a.input, FEATURES), a.model)
+    elif a.job == "score":
+        features = etl.submissions_to_features(scan_json_typed(spark, a.input, SUBMISSIONS))
+        write_json_gzip(models.score_posts(features, a.model), a.output)
     elif a.job == "stream-clean":
         start_incremental_clean(read_submission_stream(spark, a.source), a.output, a.checkpoint).awaitTermination()
     elif a.job == "stream-counts":
