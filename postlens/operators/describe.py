@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from postlens.operators.keyed import join_on_keys
 from postlens.operators.quantiles import exact_quantiles
+from postlens.runtime import materialize
 
 QUARTILES = (0.25, 0.5, 0.75)
 QUARTILE_NAMES = ("p25", "p50", "p75")
@@ -41,14 +42,19 @@ def describe(
     by = list(by)
     long = unpivot_measures(df, columns, by)
     keys = [*by, "measure"]
-    moments = long.groupBy(*keys).agg(
-        F.count("value").alias("n"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
+    known = F.when(~F.isnan("value"), F.col("value"))
+    moments = materialize(
+        long.groupBy(*keys).agg(
+            F.count("value").alias("n"),
+            F.avg("value").alias("mean"),
+            F.stddev_samp("value").alias("std"),
+            F.min("value").alias("min"),
+            F.max("value").alias("max"),
+            F.struct(F.count(known).alias("n"), F.min(known).alias("min"), F.max(known).alias("max")).alias("_known"),
+        ),
+        "moments",
     )
-    quants = exact_quantiles(long, "value", probs, keys, names=prob_names)
+    quants = exact_quantiles(long, "value", probs, keys, prob_names, moments.select(*keys, "_known.*"))
     out = join_on_keys(moments, quants, keys, "left")
     # Quartiles sit between min and max; other quantiles follow max.
     return out.select(

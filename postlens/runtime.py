@@ -49,7 +49,7 @@ def materialize(df: DataFrame, job: str) -> DataFrame:
     spark = df.sparkSession
     path = f"{new_run_folder(spark, job)}/table"
     df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 class Versions:
@@ -72,7 +72,7 @@ class Versions:
         if self.number:
             remove_folder(self.spark, f"{self.folder}/version-{self.number - 1}")
         self.number += 1
-        return self.spark.read.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
 
 def remove_folder(spark: SparkSession, path: str) -> None:

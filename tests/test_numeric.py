@@ -13,7 +13,9 @@ from postlens.functions.numeric import erfc
 from postlens.operators.describe import describe
 from postlens.operators.filters import label_by_mean
 from postlens.operators.histograms import histogram, histogram_2d, kernel_density
+from postlens.operators import quantiles
 from postlens.operators.quantiles import approx_quantiles, exact_quantiles
+from postlens.schemas import NUMERIC_FEATURES
 
 
 def values_df(spark, values, name="v"):
@@ -133,3 +135,28 @@ def test_tier_cuts_from_quantiles(spark, sf001):
     assert (low, high) == pytest.approx(tuple(np.quantile(scores, [0.99, 0.999])))
     report = {(r["tier"], r["measure"]): r for r in score_skew_report(features, (low, high)).collect()}
     assert report[(f"gt_{low}", "score")]["n"] == int((scores > low).sum())
+
+
+def test_quantiles_of_extreme_values_equal_numpy(spark):
+    rng = np.random.default_rng(1)
+    groups = {
+        "whole": rng.integers(0, 100_000, 3000).astype(float),
+        "heavy": np.exp(rng.normal(size=3000) * 30),
+        "wide": np.r_[rng.normal(size=300), 1.7e308, -1.7e308, 5e-324, 0, 0],
+        "one": np.array([3.0]),
+    }
+    rows = [(g, float(v)) for g, values in groups.items() for v in values] + [(None, 1.0), ("none", None), ("none", float("nan"))]
+    probs = [0, 0.25, 0.5, 0.99, 0.999, 1]
+    found = {r[0]: r[1:] for r in exact_quantiles(spark.createDataFrame(rows, "g string, v double"), "v", probs, ["g"]).collect()}
+    assert found.keys() == {*groups, None}
+    for group, values in groups.items():
+        np.testing.assert_allclose(found[group], np.quantile(values, probs), rtol=1e-12)
+
+
+def test_two_scans_find_all_quantiles_of_all_features(spark, sf001, monkeypatch):
+    scans = []
+    narrow = quantiles._narrow
+    monkeypatch.setattr(quantiles, "_narrow", lambda values, *rest: scans.append(values) or narrow(values, *rest))
+    table = spark.read.parquet(f"{sf001}/post_features.parquet")
+    summary = describe(table, NUMERIC_FEATURES, ["subreddit"]).collect()
+    assert len(summary) == 3 * len(NUMERIC_FEATURES) and len(scans) <= 2
