@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.defaults import SAMPLE_SALT, SPLIT_SALT, TRAIN_HASH_BOUND
 from postlens.functions.hashing import salted_md5
+from postlens.operators.keyed import join_on_keys
 
 # Hex digits of the hash prefix that picks a bucket: 16^5 = 1,048,576
 # buckets. The bucket table has at most that many rows, whatever the data
@@ -22,12 +25,16 @@ def split_label(key: Column | str = "id", salt: str = SPLIT_SALT, bound: str = T
     return F.when(prefix < F.lit(bound), F.lit("train")).otherwise(F.lit("test"))
 
 
-def sample_lowest_hash(df: DataFrame, k: int, key: str = "id", salt: str = SAMPLE_SALT) -> DataFrame:
+def sample_lowest_hash(
+    df: DataFrame, k: int, key: str = "id", salt: str = SAMPLE_SALT, ties: Sequence[str] = ()
+) -> DataFrame:
     """Exactly ``k`` rows: those with the smallest salted hash of ``key``.
 
-    Ties in the hash are broken by the key; rows with the same key are exact
-    copies, so drawing any of them gives the same rows. Raises ``ValueError``
-    if ``k`` exceeds the row count.
+    Ties in the hash are broken by the key, then by the columns ``ties``
+    (ascending), then by a hash of all other columns. So rows of one key may
+    differ, and the sample still depends on the rows alone; only exact copies
+    can stand in for each other. Raises ``ValueError`` if ``k`` exceeds the row
+    count.
 
     The hash order is cut into buckets by hash prefix. One small job sums
     the buckets (a table of at most 16^BUCKET_DIGITS rows) and finds the
@@ -61,18 +68,15 @@ def sample_lowest_hash(df: DataFrame, k: int, key: str = "id", salt: str = SAMPL
     # The boundary bucket: rank its keys (small rows, copies counted) in
     # hash order, and take as many copies of each as still fit.
     edge = hashed.where(F.col("_b") == bucket)
-    keys = edge.groupBy("_h", key).agg(F.count(F.lit(1)).alias("_c"))
-    in_order = Window.orderBy("_h", key).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = keys.withColumn("_kb", F.coalesce(F.sum("_c").over(in_order), F.lit(0)) + F.lit(before))
+    others = [c for c in cols if c not in (key, *ties)]
+    edge = edge.withColumn("_content", F.xxhash64(*others) if others else F.lit(0))
+    order = ["_h", key, *ties, "_content"]
+    copies = edge.groupBy(*order).agg(F.count(F.lit(1)).alias("_c"), F.first(F.struct(*cols)).alias("_row"))
+    in_order = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    ranked = copies.select(*order, "_c").withColumn("_kb", F.coalesce(F.sum("_c").over(in_order), F.lit(0)) + F.lit(before))
     take = F.least(F.col("_c"), F.lit(k) - F.col("_kb"))
-    picked = ranked.where(take > 0).select("_h", key, take.cast("int").alias("_take"))
-    # One representative row per key (copies are identical), combined
-    # map-side, then repeated as often as drawn.
-    rep = edge.groupBy("_h", key).agg(
-        F.first(F.struct(*[F.col(c) for c in cols if c != key])).alias("_row")
-    )
-    drawn = rep.join(picked, ["_h", key]).select(
-        key, "_row", F.explode(F.array_repeat(F.lit(True), F.col("_take"))).alias("_copy")
-    )
-    partial = drawn.select(*[F.col(key) if c == key else F.col(f"_row.{c}").alias(c) for c in cols])
+    picked = ranked.where(take > 0).select(*order, take.cast("int").alias("_take"))
+    # One row stands for its copies, and is repeated as often as drawn.
+    drawn = join_on_keys(copies.select(*order, "_row"), picked, order)
+    partial = drawn.select("_row", F.explode(F.array_repeat(F.lit(True), F.col("_take")))).select("_row.*")
     return whole.unionByName(partial)

@@ -42,13 +42,16 @@ def cohort_sizes(features: DataFrame) -> tuple[float, int, int]:
     return row["m"], int(row["above"]), int(row["below"])
 
 
-def balance_cohorts(features: DataFrame, salt: str = SAMPLE_SALT, columns: Sequence[str] | None = None) -> DataFrame:
+def balance_cohorts(
+    features: DataFrame, salt: str = SAMPLE_SALT, columns: Sequence[str] | None = None, ties: Sequence[str] = ()
+) -> DataFrame:
     """Every above-mean post plus an equal number of sampled below-mean posts.
 
     All feature columns are copied (``post_count`` is never recomputed), or
     only ``columns`` besides ``id`` and ``score``, which spares reading post
     text that a job has no use for;
-    ``cohort`` is ``above`` or ``below``. The mean and the cohort size are
+    ``cohort`` is ``above`` or ``below``. Where rows of one id differ, those that
+    come first by ``ties`` are drawn first. The mean and the cohort size are
     computed first (two small jobs), so the returned plan is a flat union.
     Raises ``ValueError`` if there are fewer below-mean posts than
     above-mean ones.
@@ -63,7 +66,7 @@ def balance_cohorts(features: DataFrame, salt: str = SAMPLE_SALT, columns: Seque
         raise ValueError(f"{n_above} posts above the mean but only {n_below} below it")
     above = rows.where(F.col("score") > F.lit(mean)).withColumn("cohort", F.lit("above"))
     below = rows.where(F.col("score") <= F.lit(mean))
-    drawn = sample_lowest_hash(below, n_above, "id", salt).withColumn("cohort", F.lit("below"))
+    drawn = sample_lowest_hash(below, n_above, "id", salt, ties).withColumn("cohort", F.lit("below"))
     return above.unionByName(drawn.select(*cols, "cohort"))
 
 
@@ -171,12 +174,14 @@ def cohort_summary(features: DataFrame, balanced: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- jobs
 
 
-def balance_cohorts_job(spark: SparkSession, features: DataFrame, output_path: str) -> DataFrame:
+def balance_cohorts_job(
+    spark: SparkSession, features: DataFrame, output_path: str, ties: Sequence[str] = ()
+) -> DataFrame:
     """Check the mean split, then write each cohort as its own gzip JSON
     Lines dataset (``cohort=above`` and ``cohort=below`` under
     ``output_path``). Returns the written cohorts."""
     check_conserved(features)
-    write_json_gzip(balance_cohorts(features), output_path, partition_by=["cohort"])
+    write_json_gzip(balance_cohorts(features, ties=ties), output_path, partition_by=["cohort"])
     return scan_json_typed(spark, output_path, COHORTS)
 
 

@@ -206,6 +206,32 @@ def dump_to_features_job(spark: SparkSession, lines: DataFrame, output_root: str
     return submissions_to_features_job(spark, typed, root, tz)
 
 
+def store_by_month(typed: DataFrame, path: str) -> None:
+    """Store typed submissions as parquet in folders ``year=.../month=...``,
+    replacing what is there. Rows without a year or month get a folder too.
+
+    Rows are dealt by month first, so that each folder has few files; adaptive
+    execution cuts large months into files of its advisory size.
+    """
+    by_month = typed.select(*SUBMISSIONS.fieldNames()).hint("rebalance", "year", "month")
+    by_month.write.mode("overwrite").partitionBy("year", "month").parquet(path)
+
+
+def read_months(spark: SparkSession, path: str) -> DataFrame:
+    """Submissions stored by ``store_by_month``; a filter on the year or month
+    reads the folders of that year or month alone."""
+    return spark.read.schema(SUBMISSIONS).parquet(path).select(*SUBMISSIONS.fieldNames())
+
+
+def dump_to_months_job(spark: SparkSession, lines: DataFrame, output_root: str) -> DataFrame:
+    """Store a dump's typed rows by month and its corrupt lines in
+    ``quarantine``, then extract the study subset from the folders of its year."""
+    root = output_root.rstrip("/")
+    write_json_gzip(corrupt_lines(lines), f"{root}/quarantine")
+    store_by_month(dump_records(lines), f"{root}/months")
+    return extract_posts(read_months(spark, f"{root}/months"))
+
+
 # ---------------------------------------------------------------- table runners
 
 
@@ -261,6 +287,11 @@ def run_parse_submission_dump(spark: SparkSession, tables: str) -> DataFrame:
     return parse_dump_job(spark, lines, new_run_folder(spark, "parse_submission_dump"))
 
 
+def run_dump_to_month_folders(spark: SparkSession, tables: str) -> DataFrame:
+    """Study subset of the ``dump_lines`` text, stored by month on the way."""
+    return dump_to_months_job(spark, read_table(spark, tables, "dump_lines"), new_run_folder(spark, "dump_to_month_folders"))
+
+
 def run_dump_to_features(spark: SparkSession, tables: str) -> DataFrame:
     """The whole job from the ``dump_lines`` text to the feature table."""
     lines = read_table(spark, tables, "dump_lines")
@@ -371,6 +402,11 @@ FROM v
 # DuckDB statement of the typed dump rows, and of the whole dump job.
 PARSED_DUMP_SQL = _parsed_dump_sql()
 
+DUMP_SUBSET_SQL = f"""
+WITH submissions AS (SELECT * EXCLUDE (file_name, line_no, corrupt) FROM ({PARSED_DUMP_SQL}) p)
+{STUDY_SUBSET_SQL}
+"""
+
 DUMP_FEATURE_TABLE_SQL = f"""
 WITH submissions AS (SELECT * EXCLUDE (file_name, line_no, corrupt) FROM ({PARSED_DUMP_SQL}) p)
 SELECT * FROM ({FEATURE_TABLE_SQL}) f

@@ -17,12 +17,17 @@ from postlens.plans.cohorts import (
     SHARED_AUTHORS_SQL,
     WITHOUT_SHARED_AUTHORS_SQL,
     balance_cohorts,
+    balance_cohorts_job,
     common_authors,
     remove_common_authors,
 )
-from postlens.runtime import materialize
+from postlens.plans.etl import FEATURE_TABLE_SQL, submissions_to_features_job
+from postlens.runtime import materialize, new_run_folder
 from postlens.sources.tables import read_table
 
+# In which order differing rows of one post are drawn into the sample.
+SNAPSHOT_ORDER = ("title_length", "subreddit", "author")
+
 
 def title_length_test(balanced: DataFrame) -> DataFrame:
     """Do title lengths differ between the above and the sampled below cohort?
@@ -77,6 +82,31 @@ def _one_row(result: DataFrame) -> DataFrame:
     )
 
 
+def all_tests(balanced: DataFrame) -> DataFrame:
+    """The study's five rank tests over balanced cohorts, one row each.
+
+    ``test`` is ``title_length``, ``post_frequency`` or ``active_hours``, and
+    ``subreddit`` the community, or ``all``.
+    """
+    columns = ["test", "subreddit", "n1", "n2", "u1", "z", "p_value"]
+    of_all = {"title_length": _one_row(title_length_test(balanced)), "active_hours": active_hours_test(balanced)}
+    rows = [t.select(F.lit(name).alias("test"), F.lit("all").alias("subreddit"), "*") for name, t in of_all.items()]
+    frequency = post_frequency_test(balanced).select(F.lit("post_frequency").alias("test"), "*").select(*columns)
+    return rows[0].unionByName(frequency).unionByName(rows[1])
+
+
+def submissions_to_tests_job(spark: SparkSession, raw: DataFrame, output_root: str) -> DataFrame:
+    """From raw submissions to the test results, with each stage written under
+    ``output_root``: extracted, cleaned and featurized posts, then the cohorts.
+
+    Posts may come in several snapshots here, so where rows of one id differ,
+    the sample takes them by title length, community and author.
+    """
+    root = output_root.rstrip("/")
+    features = submissions_to_features_job(spark, raw, root)
+    return all_tests(balance_cohorts_job(spark, features, f"{root}/cohorts", SNAPSHOT_ORDER))
+
+
 # ---------------------------------------------------------------- table runners
 
 
@@ -97,6 +127,12 @@ def run_active_hours_test(spark: SparkSession, tables: str) -> DataFrame:
     return active_hours_test(above_mean_posts(read_table(spark, tables, "post_features"), ["hour", "day_of_week"]))
 
 
+def run_submissions_to_test_results(spark: SparkSession, tables: str) -> DataFrame:
+    """The whole study from the ``submissions`` table to its five tests."""
+    folder = new_run_folder(spark, "submissions_to_test_results")
+    return submissions_to_tests_job(spark, read_table(spark, tables, "submissions"), folder)
+
+
 def run_working_hours_test(spark: SparkSession, tables: str) -> DataFrame:
     return working_hours_test(above_mean_posts(read_table(spark, tables, "post_features"), ["hour", "day_of_week"]))
 
@@ -175,3 +211,14 @@ shared AS (SELECT count(*) AS common_authors FROM ({SHARED_AUTHORS_SQL}) s)
 SELECT names.subreddit, coalesce(t.n1, 0) AS n1, coalesce(t.n2, 0) AS n2, t.u1, t.z, t.p_value, shared.common_authors
 FROM names LEFT JOIN t ON names.subreddit = t.subreddit, shared
 """
+
+# The same tests over the feature table of ``submissions``.
+_ALL_TESTS_SQL = f"""
+SELECT 'title_length' AS test, 'all' AS subreddit, * FROM ({TITLE_LENGTH_TEST_SQL}) t
+UNION ALL SELECT 'post_frequency', * EXCLUDE (common_authors) FROM ({POST_FREQUENCY_TEST_SQL}) f
+UNION ALL SELECT 'active_hours', 'all', * FROM ({ACTIVE_HOURS_TEST_SQL}) h
+"""
+SUBMISSION_TESTS_SQL = f"""
+WITH post_features AS MATERIALIZED ({FEATURE_TABLE_SQL})
+{_ALL_TESTS_SQL.replace("md5('sample:42:' || id), id)", f"md5('sample:42:' || id), id, {', '.join(SNAPSHOT_ORDER)})")}
+"""

@@ -11,18 +11,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from postlens.plans.etl import (
-    AUTHOR_KEY,
     AUTHOR_POST_COUNTS_SQL,
     CLEANED_POSTS_SQL,
+    author_post_counts,
     clean_posts,
     extract_posts,
 )
 from postlens.runtime import new_run_folder
 from postlens.schemas import SUBMISSIONS
+from postlens.streaming.tables import read_current, replace_table
 
 
 def read_submission_stream(
@@ -71,21 +71,34 @@ def start_author_counts(
     """Keep running post counts per (community, author) of cleaned rows.
 
     The counts are streaming state, restored from ``checkpoint_path`` on
-    restart. Each batch emits only the keys whose count changed, with their
-    new totals, into ``table_path/batch=<id>``; a batch that is retried
-    overwrites its own folder, so nothing is counted twice. Counts only
-    grow, so the current count of a key is its largest logged value (see
-    ``current_author_counts``).
+    restart. ``table_path`` holds one row per key: each batch replaces the table
+    (see ``replace_table``; read it with ``current_author_counts``). Batches that
+    take in many files keep the cost of that low.
     """
-    cleaned = clean_posts(extract_posts(stream), tz)
-    counts = cleaned.groupBy(*AUTHOR_KEY).agg(F.count(F.lit(1)).alias("post_count"))
+    counts = author_post_counts(clean_posts(extract_posts(stream), tz))
+    return _keep_current(counts, table_path, checkpoint_path, available_now)
+
 
-    def write_changes(changed: DataFrame, batch_id: int) -> None:
-        changed.write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/batch={batch_id}")
+def start_current_submissions(
+    stream: DataFrame, table_path: str, checkpoint_path: str, available_now: bool = True
+) -> StreamingQuery:
+    """Keep the newest snapshot of every post, of all communities and years.
 
+    A post's newest row is the one retrieved last; an unknown time is the
+    oldest. Rows that tie are compared column by column, so arrival order never
+    matters, and a late older snapshot replaces nothing. All columns come from
+    that one row.
+    """
+    columns = SUBMISSIONS.fieldNames()
+    newest = F.max(F.struct(F.col("retrieved_on").alias("newest"), F.struct(*columns).alias("row")))
+    posts = stream.groupBy(F.col("id").alias("key")).agg(newest.alias("post")).select("post.row.*")
+    return _keep_current(posts, table_path, checkpoint_path, available_now)
+
+
+def _keep_current(table: DataFrame, table_path: str, checkpoint_path: str, available_now: bool) -> StreamingQuery:
     writer = (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(write_changes)
+        table.writeStream.outputMode("complete")
+        .foreachBatch(replace_table(table_path))
         .option("checkpointLocation", checkpoint_path)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -96,15 +109,14 @@ COUNTS_SCHEMA = "subreddit string, author string, post_count bigint"
 
 
 def current_author_counts(spark: SparkSession, table_path: str) -> DataFrame:
-    """The current count of every (community, author) from the change log;
-    empty before the first batch has been written."""
-    try:
-        log = spark.read.schema(COUNTS_SCHEMA).parquet(table_path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], COUNTS_SCHEMA)
-    return log.groupBy(*AUTHOR_KEY).agg(F.max("post_count").alias("post_count"))
+    """The current count of every (community, author); empty before the first
+    batch has been written."""
+    return read_current(spark, table_path, COUNTS_SCHEMA)
+
+
+def current_submissions(spark: SparkSession, table_path: str) -> DataFrame:
+    """The newest snapshot of every post so far."""
+    return read_current(spark, table_path, SUBMISSIONS)
 
 
 def _submissions_path(tables: str) -> str:
@@ -134,7 +146,23 @@ def run_stream_author_post_counts(spark: SparkSession, tables: str) -> DataFrame
     return current_author_counts(spark, f"{folder}/counts")
 
 
+def run_current_submissions(spark: SparkSession, tables: str) -> DataFrame:
+    """Stream the ``submissions`` table file into one current row per post."""
+    folder = new_run_folder(spark, "current_submissions")
+    stream = read_submission_stream(spark, _submissions_path(tables), fmt="parquet")
+    start_current_submissions(stream, f"{folder}/posts", f"{folder}/checkpoint").awaitTermination()
+    return current_submissions(spark, f"{folder}/posts")
+
+
 # Once all input has arrived, the streams hold exactly what the batch jobs
 # give, so their reference statements are the batch ones.
 INCREMENTAL_CLEAN_SQL = CLEANED_POSTS_SQL
 RUNNING_AUTHOR_COUNTS_SQL = AUTHOR_POST_COUNTS_SQL
+
+CURRENT_SUBMISSIONS_SQL = f"""
+SELECT * EXCLUDE (place) FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY id ORDER BY retrieved_on DESC NULLS LAST, {", ".join(f'"{c}" DESC NULLS LAST' for c in SUBMISSIONS.fieldNames())}
+  ) AS place FROM submissions
+) WHERE place = 1
+"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from postlens.plans import cohorts, diagnostics, etl, hypotheses, profile
 from postlens.sources.tables import read_table
 
@@ -72,3 +74,13 @@ def test_hot_key_rows_are_scattered(spark):
     finally:
         for k, v in previous.items():
             spark.conf.set(k, v)
+
+
+def test_extract_reads_the_folders_of_its_year_alone(spark, sf001, scratch):
+    path = f"{scratch}/months"
+    etl.store_by_month(etl.dump_records(spark.read.parquet(f"{sf001}/dump_lines.parquet")), path)
+    subset = etl.extract_posts(etl.read_months(spark, path))
+    files = {f.rsplit("year=", 1)[1][:4] for f in subset.select(F.input_file_name()).distinct().toPandas().iloc[:, 0]}
+    assert files == {"2019"}
+    scan = next(line for line in subset._jdf.queryExecution().executedPlan().toString().splitlines() if "FileScan" in line)
+    assert "2019" in scan[scan.index("PartitionFilters") : scan.index("PushedFilters")]

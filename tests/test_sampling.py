@@ -90,3 +90,13 @@ def test_split_label_is_about_80_20_and_deterministic(spark):
         for i in range(5000)
     }
     assert {r["id"]: r["s"] for r in labels.collect()} == expected
+
+
+def test_differing_rows_of_one_id_are_drawn_by_content(spark):
+    # Every id stands three times with other values, and once more as a copy.
+    rows = [(str(i % 40), i % 3, i // 40) for i in range(120)] + [(str(i), i % 3, 0) for i in range(40)]
+    df = spark.createDataFrame(rows, "id string, first int, second int")
+    for k in (1, 2, 3, 50, 77, 160):
+        drawn = [sorted(map(tuple, sample_lowest_hash(df.repartition(n), k, ties=["first", "second"]).collect())) for n in (1, 7)]
+        order = sorted(rows, key=lambda r: (hashlib.md5(("sample:42:" + r[0]).encode()).hexdigest(), *r))
+        assert drawn[0] == drawn[1] == sorted(order[:k])

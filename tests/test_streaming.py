@@ -7,7 +7,8 @@ import os
 from postlens.plans.etl import author_post_counts, clean_posts, extract_posts
 from postlens.sources.tables import read_table
 from postlens.streaming import current_author_counts, start_author_counts, start_incremental_clean
-from postlens.streaming.incremental import read_submission_stream
+from postlens.streaming.incremental import COUNTS_SCHEMA, current_submissions, read_submission_stream, start_current_submissions
+from postlens.streaming.tables import replace_table
 
 
 def split_into_files(spark, sf_dir, folder, parts):
@@ -57,6 +58,45 @@ def test_running_counts_equal_batch_counts(spark, sf0001, scratch):
     got = sorted(tuple(r) for r in current_author_counts(spark, table).collect())
     want = sorted(tuple(r) for r in author_post_counts(clean_posts(extract_posts(raw))).collect())
     assert got == want
+    assert len({r[:2] for r in got}) == len(got)
+    # The newest version on disk holds one row per author, and no more.
+    newest = max(os.listdir(os.path.join(table, "versions")), key=int)
+    assert spark.read.parquet(os.path.join(table, "versions", newest)).count() == len(want)
+
+
+def test_a_table_keeps_its_valid_version(spark, scratch):
+    table = os.path.join(scratch, "versions-of-a-table")
+    rows = lambda *counts: spark.createDataFrame([("c", f"a{i}", n) for i, n in enumerate(counts)], COUNTS_SCHEMA)
+    current = lambda: [r["post_count"] for r in current_author_counts(spark, table).orderBy("author").collect()]
+    write = replace_table(table)
+    write(rows(1), 0)
+    write(rows(2, 1), 1)
+    # A stop after the table was written, but before it became valid.
+    rows(9, 9, 9).write.parquet(os.path.join(table, "versions", "2"))
+    assert current() == [2, 1]
+    write = replace_table(table)  # the restart repeats the batch
+    for _ in range(2):
+        write(rows(3, 1, 1), 2)
+        assert current() == [3, 1, 1]
+    write(rows(4, 1, 1), 3)
+    assert current() == [4, 1, 1]
+
+
+def test_current_posts_do_not_depend_on_arrival(spark, sf0001, scratch):
+    base = os.path.join(scratch, "stream-posts")
+    raw, paths = split_into_files(spark, sf0001, os.path.join(base, "staging"), 3)
+    found = []
+    for n, order in enumerate((paths, paths[::-1])):
+        source = os.path.join(base, f"source{n}")
+        os.makedirs(source)
+        for i, path in enumerate(order):
+            for f in os.listdir(path):
+                if f.endswith(".parquet"):
+                    os.link(os.path.join(path, f), os.path.join(source, f"{i}-{f}"))
+            start_current_submissions(read_submission_stream(spark, source, fmt="parquet"), f"{base}/posts{n}", f"{base}/checkpoint{n}").awaitTermination()
+        found.append(current_submissions(spark, f"{base}/posts{n}"))
+    assert found[0].exceptAll(found[1]).count() == 0
+    assert found[0].count() == found[1].count() == raw.select("id").distinct().count()
 
 
 def test_counts_before_any_batch_are_empty(spark, scratch):
