@@ -125,13 +125,18 @@ def histogram_2d(
     )
 
 
+# Bandwidths beyond which a kernel is 0 in double precision: exp(-39^2 / 2)
+# lies below the smallest positive number.
+KERNEL_REACH = 39.0
+
+
 def kernel_density(df: DataFrame, value: Column | str, points: int = 200) -> DataFrame:
     """Gaussian kernel density on ``points`` evenly spaced points, min to max.
 
     Bandwidth is Scott's rule ``h = s * n^(-1/5)`` with ``s`` the sample
-    standard deviation. Each row adds its kernel to every point where it is
-    read, and partial aggregation keeps the shuffle to ``points`` numbers
-    per task. No rows if fewer than two values or ``s`` is 0. Columns:
+    standard deviation. Each row adds its kernel to the points within
+    ``KERNEL_REACH`` bandwidths where it is read, and partial aggregation keeps
+    the shuffle to ``points`` numbers per task. No rows if fewer than two values or ``s`` is 0. Columns:
     ``point``, ``x``, ``density``.
     """
     v = F.col(value) if isinstance(value, str) else value
@@ -149,13 +154,17 @@ def kernel_density(df: DataFrame, value: Column | str, points: int = 200) -> Dat
         }
     )
     with_stats = attach_group_stats(values, stats, [], bounded=True)
-    grid = with_stats.select(
-        "_v", "_h", "_lo", "_step", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point")
-    )
+    # Numbers of the first and last point that the row's kernel reaches.
+    place, reach = (F.col("_v") - F.col("_lo")) / F.col("_step"), KERNEL_REACH * F.col("_h") / F.col("_step")
+    first = F.greatest(F.ceil(place - reach), F.lit(0)).cast("int")
+    last = F.least(F.floor(place + reach), F.lit(points - 1)).cast("int")
+    reached = with_stats.withColumns({"_first": first, "_last": last}).where("_first <= _last")
+    grid = reached.select("_v", "_h", "_lo", "_step", F.explode(F.sequence("_first", "_last")).alias("point"))
     x = F.col("_lo") + F.col("point") * F.col("_step")
     z = (x - F.col("_v")) / F.col("_h")
     sums = grid.groupBy("point").agg(F.sum(F.exp(-0.5 * z * z)).alias("_k"))
-    out = attach_group_stats(sums, stats, [], bounded=True)
+    every = stats.withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
+    out = join_on_keys(every, sums, ["point"], "left").withColumn("_k", F.coalesce("_k", F.lit(0.0)))
     norm = F.lit(1.0 / math.sqrt(2.0 * math.pi))
     return out.select(
         F.col("point").cast("int").alias("point"),

@@ -160,3 +160,14 @@ def test_two_scans_find_all_quantiles_of_all_features(spark, sf001, monkeypatch)
     table = spark.read.parquet(f"{sf001}/post_features.parquet")
     summary = describe(table, NUMERIC_FEATURES, ["subreddit"]).collect()
     assert len(summary) == 3 * len(NUMERIC_FEATURES) and len(scans) <= 2
+
+
+def test_kernel_density_of_a_heavy_tail_equals_all_pairs(spark):
+    rng = np.random.default_rng(4)
+    values = np.r_[rng.normal(size=4000), 1e4, 3e5, -2e6]
+    out = kernel_density(spark.createDataFrame([(float(v),) for v in values], "v double"), "v", 2000).orderBy("point").collect()
+    width = values.std(ddof=1) * len(values) ** -0.2
+    x = np.linspace(values.min(), values.max(), 2000)
+    expected = np.exp(-(((x[:, None] - values) / width) ** 2) / 2).sum(1) / (len(values) * width * np.sqrt(2 * np.pi))
+    assert [r["point"] for r in out] == list(range(2000)) and (expected == 0).any()
+    np.testing.assert_allclose([r["density"] for r in out], expected, rtol=1e-9, atol=1e-300)
