@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.defaults import STUDY_COMMUNITIES
+from postlens.functions.time import parse_epoch_seconds
 from postlens.operators.filters import is_active_hour, is_working_hour
 from postlens.operators.keyed import join_on_keys
 from postlens.operators.ranktest import mann_whitney_u
@@ -21,10 +22,13 @@ from postlens.plans.cohorts import (
     common_authors,
     remove_common_authors,
 )
-from postlens.plans.etl import FEATURE_TABLE_SQL, submissions_to_features_job
+from postlens.plans.etl import FEATURE_TABLE_SQL, clean_posts, extract_posts, submissions_to_features_job
 from postlens.runtime import materialize, new_run_folder
 from postlens.sources.tables import read_table
 
+# How long after a post a comment counts as early, in seconds.
+EARLY = 3600
+
 # In which order differing rows of one post are drawn into the sample.
 SNAPSHOT_ORDER = ("title_length", "subreddit", "author")
 
@@ -70,6 +74,41 @@ def working_hours_test(balanced: DataFrame) -> DataFrame:
     return _one_row(mann_whitney_u(balanced.where(F.col("cohort") == "above"), "score", is_working_hour()))
 
 
+def early_comment_counts(posts: DataFrame, comments: DataFrame, seconds: int = EARLY) -> DataFrame:
+    """``id, created_on, early_comments`` of every post time that has comments in
+    its first ``seconds``, copies of a comment counted once.
+
+    Posts and comments meet by post and period of that length, and a post looks
+    into two periods, so the later comments of a popular post are never gathered.
+    """
+    period = lambda time: F.floor(time / seconds)
+    created = parse_epoch_seconds(F.col("created_utc"))
+    made = comments.select("link_id", F.col("id").alias("comment_id"), created.alias("commented_on")).where("commented_on IS NOT NULL")
+    made = made.withColumn("period", period(F.col("commented_on")))
+    first = period(F.col("created_on"))
+    wanted = posts.select("id", "created_on").distinct().select(
+        "id", "created_on", F.concat(F.lit("t3_"), "id").alias("link_id"), F.explode(F.array(first, first + 1)).alias("period")
+    )
+    early = wanted.join(made, ["link_id", "period"]).where((F.col("commented_on") - F.col("created_on")).between(0, seconds - 1))
+    return early.groupBy("id", "created_on").agg(F.count_distinct("comment_id").alias("early_comments"))
+
+
+def early_comments_test(balanced: DataFrame, comments: DataFrame) -> DataFrame:
+    """Do above-mean posts draw more comments in their first hour than the sampled
+    below-mean posts? Posts without early comments count with 0.
+
+    ``mean1`` and ``mean2`` are the mean numbers of early comments of the above
+    and the below cohort.
+    """
+    counts = early_comment_counts(balanced, comments)
+    posts = join_on_keys(balanced.select("id", "created_on", "cohort"), counts, ["id", "created_on"], "left")
+    posts = materialize(posts.select("cohort", F.coalesce("early_comments", F.lit(0)).alias("early_comments")), "early_comments")
+    above = F.col("cohort") == "above"
+    means = [posts.where(side).select(F.avg("early_comments")).scalar() for side in (above, ~above)]
+    test = _one_row(mann_whitney_u(posts, "early_comments", above))
+    return test.select("n1", "n2", means[0].alias("mean1"), means[1].alias("mean2"), "u1", "z", "p_value")
+
+
 def _one_row(result: DataFrame) -> DataFrame:
     """Exactly one row even when there are no observations at all."""
     spark = result.sparkSession
@@ -127,6 +166,15 @@ def run_active_hours_test(spark: SparkSession, tables: str) -> DataFrame:
     return active_hours_test(above_mean_posts(read_table(spark, tables, "post_features"), ["hour", "day_of_week"]))
 
 
+def run_early_comments_test(spark: SparkSession, tables: str) -> DataFrame:
+    """Posts of ``submissions`` against all of ``post_comments``."""
+    # The test needs no feature that is derived beyond the cleaned table.
+    cleaned = clean_posts(extract_posts(read_table(spark, tables, "submissions")))
+    posts = materialize(cleaned.select("id", "score", "created_on"), "cleaned_posts")
+    balanced = materialize(balance_cohorts(posts, columns=["created_on"], ties=["created_on"]), "balanced_cohorts")
+    return early_comments_test(balanced, read_table(spark, tables, "post_comments"))
+
+
 def run_submissions_to_test_results(spark: SparkSession, tables: str) -> DataFrame:
     """The whole study from the ``submissions`` table to its five tests."""
     folder = new_run_folder(spark, "submissions_to_test_results")
@@ -212,6 +260,27 @@ SELECT names.subreddit, coalesce(t.n1, 0) AS n1, coalesce(t.n2, 0) AS n2, t.u1,
 FROM names LEFT JOIN t ON names.subreddit = t.subreddit, shared
 """
 
+EARLY_COMMENTS_TEST_SQL = f"""
+WITH post_features AS MATERIALIZED ({FEATURE_TABLE_SQL}),
+b AS MATERIALIZED ({BALANCED_COHORTS_SQL.replace("|| id), id)", "|| id), id, created_on)")}),
+c AS (
+  SELECT link_id, id AS comment_id, CAST(trunc(try_cast(trim(created_utc) AS DECIMAL(38, 10))) AS BIGINT) AS commented_on
+  FROM post_comments
+),
+e AS (
+  SELECT p.id, p.created_on, count(DISTINCT comment_id) AS n
+  FROM (SELECT DISTINCT id, created_on FROM b) p
+  JOIN c ON c.link_id = 't3_' || p.id AND commented_on - p.created_on BETWEEN 0 AND 3599
+  GROUP BY ALL
+),
+o AS MATERIALIZED (
+  SELECT cohort, coalesce(e.n, 0) AS n FROM b LEFT JOIN e ON e.id = b.id AND e.created_on = b.created_on
+)
+SELECT n1, n2, (SELECT avg(n) FROM o WHERE cohort = 'above') AS mean1, (SELECT avg(n) FROM o WHERE cohort = 'below') AS mean2,
+  u1, z, p_value
+FROM ({rank_test_sql("SELECT n AS v, cohort = 'above' AS g1 FROM o", [])}) t
+"""
+
 # The same tests over the feature table of ``submissions``.
 _ALL_TESTS_SQL = f"""
 SELECT 'title_length' AS test, 'all' AS subreddit, * FROM ({TITLE_LENGTH_TEST_SQL}) t

@@ -1,5 +1,5 @@
 """Reports beside the study's main line: scope of the corpus, success by
-month, authors by cohort, and comment activity of posts."""
+month, authors by cohort, comment activity of posts, and words of titles."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from postlens.defaults import DELETED_AUTHOR, TIER_CUTS
 from postlens.operators.filters import exclude_deleted_authors
+from postlens.operators.keyed import join_on_keys
 from postlens.plans.cohorts import BALANCED_COHORTS_SQL, balance_cohorts
 from postlens.plans.etl import (
     CLEANED_POSTS_SQL,
@@ -20,6 +21,10 @@ from postlens.plans.etl import (
 )
 from postlens.sources.tables import read_table
 
+# A word of a title: between white space, from the first letter or number to the
+# last one, with the combining marks right after it.
+TITLE_WORD = r"[\p{L}\p{N}](?:[^\p{Z}\t-\r\x{85}]*[\p{L}\p{N}])?\p{M}*"
+
 
 def study_scope(submissions: DataFrame) -> DataFrame:
     """Posts, link posts, media posts and complete posts of every community
@@ -84,6 +89,25 @@ def comment_activity_features(features: DataFrame, comments: DataFrame, deleted:
     )
 
 
+def title_word_success(features: DataFrame) -> DataFrame:
+    """How titles with each word fare in each community.
+
+    One row per community and word, in lower case: the posts whose title has the
+    word, those of them above the global mean score, their mean score, and
+    ``lift``, the share of above-mean posts among them over that share in the
+    whole community (NULL if it has no such posts).
+    """
+    mean = features.select(F.avg("score")).scalar()
+    posts = features.select("subreddit", "title", "score", (F.col("score") > mean).alias("is_above"))
+    words = F.array_distinct(F.transform(F.regexp_extract_all("title", F.lit(TITLE_WORD), F.lit(0)), F.lower))
+    per_word = posts.select("subreddit", "score", "is_above", F.explode(words).alias("word")).groupBy("subreddit", "word").agg(
+        F.count(F.lit(1)).alias("posts"), F.count_if("is_above").alias("above_posts"), F.avg("score").alias("mean_score")
+    )
+    shares = posts.groupBy("subreddit").agg((F.count_if("is_above") / F.count(F.lit(1))).alias("share"))
+    lift = F.when(F.col("share") > 0, F.col("above_posts") / F.col("posts") / F.col("share"))
+    return join_on_keys(per_word, shares, ["subreddit"]).select("subreddit", "word", "posts", "above_posts", "mean_score", lift.alias("lift"))
+
+
 # ---------------------------------------------------------------- table runners
 
 
@@ -104,6 +128,10 @@ def run_comment_activity_features(spark: SparkSession, tables: str) -> DataFrame
     return comment_activity_features(features, extract_comments(read_table(spark, tables, "post_comments")))
 
 
+def run_title_word_success(spark: SparkSession, tables: str) -> DataFrame:
+    return title_word_success(read_table(spark, tables, "post_features"))
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statements of what the reports return.
 
@@ -143,3 +171,17 @@ WITH c AS (
 SELECT f.*, coalesce(c.n, 0) AS comment_count, coalesce(c.people, 0) AS distinct_commenters
 FROM ({FEATURE_TABLE_SQL}) f LEFT JOIN c ON c.link_id = 't3_' || f.id
 """
+
+TITLE_WORD_SUCCESS_SQL = f"""
+WITH m AS (SELECT avg(score) AS mean_score FROM post_features),
+p AS (SELECT subreddit, title, score, score > mean_score AS is_above FROM post_features, m),
+s AS (SELECT subreddit, avg(CAST(is_above AS INTEGER)) AS share FROM p GROUP BY subreddit),
+w AS (
+  SELECT subreddit, score, is_above, unnest(list_distinct(list_transform(
+    regexp_extract_all(title, '{TITLE_WORD}'), lambda t: lower(t)))) AS word
+  FROM p
+)
+SELECT w.subreddit, word, count(*) AS posts, count(*) FILTER (WHERE is_above) AS above_posts, avg(score) AS mean_score,
+  CASE WHEN share > 0 THEN count(*) FILTER (WHERE is_above) / count(*) / share END AS lift
+FROM w JOIN s ON w.subreddit = s.subreddit GROUP BY w.subreddit, word, share
+"""
