@@ -18,6 +18,9 @@ PROBES = 44
 COLUMNS = 16
 CONFIDENCE = 2.1
 
+# Candidates of a list that are judged by one bound; what they bring tightens the next one.
+BLOCK_ROWS = 1024
+
 
 def rotation(width: int, seed: int = 11) -> np.ndarray:
     """A random rotation, which spreads every difference evenly over the columns."""
@@ -93,10 +96,12 @@ def nearest_by_cosine(vectors: DataFrame, queries: DataFrame, k: int = 5, lists:
         points, queries = unit(points), unit(queries)
         turned, asked = points @ turn, queries @ turn
         for i in range(len(query_ids)):
-            # The squared distance of unit vectors is 2 - 2 cosine.
-            rows = scan_list(asked[i], turned, 2 - 2 * max(floor[i], -1.0) if np.isfinite(floor[i]) else np.inf)
-            if len(rows):
-                best.offer(np.array([i]), ids[rows], (points[rows] * queries[i]).sum(1)[None])
+            for start in range(0, len(points), BLOCK_ROWS):
+                # The squared distance of unit vectors is 2 - 2 cosine.
+                least = max(floor[i], best.worst[i] - 1e-9)
+                rows = start + scan_list(asked[i], turned[start : start + BLOCK_ROWS], 2 - 2 * max(least, -1.0) if np.isfinite(least) else np.inf)
+                if len(rows):
+                    best.offer(np.array([i]), ids[rows], (points[rows] * queries[i]).sum(1)[None])
         return best.found()
 
     return search_cells(vectors, queries, k, unit, visits, search, lists, known)

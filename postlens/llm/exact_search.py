@@ -6,29 +6,68 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.llm.cells import Best, Plan, finite, nearest_centre, search_cells, spread_centres
+from postlens.llm.cells import Best, Plan, finite, nearest_centre, search_cells
 from postlens.sources.tables import read_table
 
+# Rows that a lowest node holds on average, and how much the covering distance
+# shrinks from one level to the next.
 LEAF = 128
-BRANCHES = 16
+SHRINK = 1.3
 
 
 class Node:
-    """A ball of rows: its centre covers them all within ``radius``."""
+    """A point that covers its rows within ``radius``, and the nodes below it."""
 
-    def __init__(self, points: np.ndarray, rows: np.ndarray, centre: np.ndarray, radius: float):
-        self.rows, self.centre, self.radius, self.size = rows, centre, radius, float(np.sqrt(centre @ centre))
-        self.children: list[Node] = []
-        if len(rows) > LEAF and radius > 0:
-            own = points[rows]
-            centres = spread_centres(own, BRANCHES)
-            near, far = nearest_centre(own, centres)
-            self.children = [Node(points, rows[near == i], c, far[near == i].max()) for i, c in enumerate(centres) if (near == i).any()]
+    def __init__(self, points: np.ndarray, rows: np.ndarray, centre: int, children: list[Node]):
+        self.rows, self.point, self.centre, self.children = rows, centre, points[centre], children
+        self.radius = float(np.sqrt(((points[rows] - self.centre) ** 2).sum(1).max()))
+        self.size = float(np.sqrt(self.centre @ self.centre))
+
+
+def separated_points(points: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows that are far apart, each the farthest from those before it, and that distance.
+
+    So the first rows up to any distance lie at least that far apart, and cover
+    all others within it. Equal points are taken once.
+    """
+    squares = (points**2).sum(1)
+    chosen, gaps, far = [0], [np.inf], np.full(len(points), np.inf)
+    while True:
+        last = chosen[-1]
+        far = np.minimum(far, np.maximum(0, squares - 2 * (points @ points[last]) + squares[last]))
+        far[last] = 0
+        farthest = int(far.argmax())
+        gaps.append(float(np.sqrt(far[farthest])))
+        if gaps[-1] == 0 or len(chosen) == count:
+            return np.array(chosen), np.array(gaps)
+        chosen.append(farthest)
 
 
 def cover_tree(points: np.ndarray) -> Node:
-    centre = points.mean(0)
-    return Node(points, np.arange(len(points)), centre, float(np.sqrt(((points - centre) ** 2).sum(1).max())))
+    """A cover tree of all rows, whose lowest nodes hold about ``LEAF`` rows each.
+
+    At every level the nodes' points lie at least the level's distance apart and
+    cover the whole table within it; that distance shrinks by ``SHRINK`` per
+    level. A node's point stands again in the level below, where each other
+    point hangs on its nearest one above. Levels without new points are left out.
+    """
+    chosen, gaps = separated_points(points, max(1, len(points) // LEAF))
+    sizes, distance = [1], gaps[1]
+    while sizes[-1] < len(chosen) and distance > gaps[-1]:
+        # Below the last gap, more points would be needed than were chosen.
+        distance = max(distance / SHRINK, gaps[-1])
+        size = int((gaps[:-1] >= distance).sum())
+        if size > sizes[-1]:
+            sizes.append(size)
+    own = nearest_centre(points, points[chosen[: sizes[-1]]])[0]
+    order = np.argsort(own, kind="stable")
+    parts = np.split(order, np.searchsorted(own[order], np.arange(1, sizes[-1])))
+    level = [Node(points, rows, centre, []) for rows, centre in zip(parts, chosen, strict=False) if len(rows)]
+    for size in reversed(sizes[:-1]):
+        above = nearest_centre(np.stack([n.centre for n in level]), points[chosen[:size]])[0]
+        below = [[n for n, a in zip(level, above, strict=True) if a == i] for i in range(size)]
+        level = [Node(points, np.concatenate([n.rows for n in nodes]), centre, nodes) for nodes, centre in zip(below, chosen, strict=False) if nodes]
+    return level[0]
 
 
 def bounds(query: Node, nodes: list[Node]) -> np.ndarray:

@@ -21,8 +21,8 @@ SEED = 42
 # are cut into chunks, and every pair of chunks meets in a group of its own.
 GROUP_ROWS = 512
 
-# Fingerprints in a lower node of the index.
-NODE_ROWS = 16
+# Fingerprints in a node of the index inside a group, from the upper level down.
+NODE_ROWS = (256, 64, 16)
 
 
 def _fingerprints(texts: list[str], words: int) -> np.ndarray:
@@ -69,46 +69,81 @@ def gray_rank(bits: np.ndarray) -> np.ndarray:
     return rank
 
 
+class Level:
+    """Nodes over runs of at most ``size`` rows, none of which crosses a group.
+
+    A node keeps the bits that all of its rows share.
+    """
+
+    def __init__(self, bits: np.ndarray, within: np.ndarray, size: int):
+        self.first = np.flatnonzero(within % size == 0)
+        self.end = np.r_[self.first[1:], len(bits)]
+        self.every = np.bitwise_and.reduceat(bits, self.first)
+        self.shared = ~(self.every ^ np.bitwise_or.reduceat(bits, self.first))
+
+
+def node_pairs(levels: list[Level], group: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of lowest nodes (a <= b) of one group that may hold close rows.
+
+    All pairs of uppermost nodes go down together. At each level only the bits
+    are compared that both nodes of a pair share and their parents didn't; these
+    differences are added to the parents', and a pair that has more than ``most``
+    is dropped with all below it.
+    """
+    top = levels[0]
+    of_group = group[top.first]
+    last = np.searchsorted(of_group, of_group, side="right")
+    a, b = _ranges(np.arange(len(top.first)), last)
+    apart, known = np.zeros(len(a), np.int64), np.zeros(len(a), np.uint64)
+    for number, level in enumerate(levels):
+        if number:
+            # A pair's children are all pairs of its nodes' children.
+            above = levels[number - 1]
+            starts, ends = (np.searchsorted(level.first, x) for x in (above.first, above.end))
+            pair, child = _ranges(starts[a], ends[a])
+            a, b, apart, known = child, b[pair], apart[pair], known[pair]
+            pair, child = _ranges(starts[b], ends[b])
+            a, b, apart, known = a[pair], child, apart[pair], known[pair]
+            once = a <= b
+            a, b, apart, known = a[once], b[once], apart[once], known[once]
+        both = level.shared[a] & level.shared[b]
+        apart = apart + np.bitwise_count((level.every[a] ^ level.every[b]) & both & ~known)
+        kept = (apart <= most) & ((a != b) | (level.end[a] - level.first[a] > 1))
+        a, b, apart, known = a[kept], b[kept], apart[kept], both[kept]
+    return a, b
+
+
+def _ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every number of every range, as (range, number)."""
+    sizes = ends - starts
+    which = np.repeat(np.arange(len(sizes)), sizes)
+    return which, np.arange(len(which)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + starts[which]
+
+
 def linked_rows(group: np.ndarray, bits: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
     """Links that join what lies within ``most`` bits in a group, as (row, row).
 
     Rows of a group stand together. Within it they are sorted by Gray rank, so
-    that runs of rows share many bits. A lower node keeps the bits that its
-    rows share, and two nodes whose shared bits already differ too much are
-    dropped as a whole. The links are a forest: each row with the smallest row
-    that it reaches.
+    that runs of rows share many bits, and a tree of such runs tells which rows
+    to compare. The links are a forest: each row with the smallest row that it
+    reaches.
     """
     order = np.lexsort((gray_rank(bits), group))
     group, bits = group[order], bits[order]
     n = len(bits)
-    new = np.r_[True, group[1:] != group[:-1]]
-    first = np.flatnonzero(new)
+    first = np.flatnonzero(np.r_[True, group[1:] != group[:-1]])
     within = np.arange(n) - np.repeat(first, np.diff(np.r_[first, n]))
-    heads = np.flatnonzero(within % NODE_ROWS == 0)
-    sizes = np.diff(np.r_[heads, n])
-    every = np.bitwise_and.reduceat(bits, heads)
-    some = np.bitwise_or.reduceat(bits, heads)
-    shared = ~(every ^ some)
-    node_group = group[heads]
-    root = np.arange(n)
-    ahead = 0
-    nodes = np.arange(len(heads))
-    while len(nodes):
-        nodes = nodes[nodes + ahead < len(heads)]
-        nodes = nodes[node_group[nodes] == node_group[nodes + ahead]]
-        if ahead == 0:
-            nodes = nodes[(sizes > 1) | np.r_[node_group[1:] == node_group[:-1], False]]
-        apart = np.bitwise_count((every[nodes] ^ every[nodes + ahead]) & shared[nodes] & shared[nodes + ahead])
-        close = nodes[apart <= most]
-        for part in np.array_split(close, max(1, len(close) // 4096)):
-            a = heads[part][:, None, None] + np.arange(NODE_ROWS)[None, :, None]
-            b = heads[part + ahead][:, None, None] + np.arange(NODE_ROWS)[None, None, :]
-            real = (a < (heads + sizes)[part][:, None, None]) & (b < (heads + sizes)[part + ahead][:, None, None]) & (a < b)
-            a, b = np.broadcast_arrays(a, b)
-            a, b = a[real], b[real]
-            near = np.bitwise_count(bits[a] ^ bits[b]) <= most
-            root = _joined(root, a[near], b[near])
-        ahead += 1
+    levels = [Level(bits, within, size) for size in NODE_ROWS]
+    lowest, root = levels[-1], np.arange(n)
+    nodes_a, nodes_b = node_pairs(levels, group, most)
+    for start in range(0, len(nodes_a), 4096):
+        left, right = nodes_a[start : start + 4096], nodes_b[start : start + 4096]
+        pair, a = _ranges(lowest.first[left], lowest.end[left])
+        right = right[pair]
+        pair, b = _ranges(np.maximum(lowest.first[right], a + 1), lowest.end[right])
+        a = a[pair]
+        near = np.bitwise_count(bits[a] ^ bits[b]) <= most
+        root = _joined(root, a[near], b[near])
     member = np.flatnonzero(root != np.arange(n))
     return order[member], order[root[member]]
 
@@ -131,7 +166,7 @@ def link_fingerprints(classes: DataFrame, most: int = 4) -> DataFrame:
     ``classes`` has a row for each distinct fingerprint: ``id`` and ``bits``.
     The bits are cut into ``most`` + 2 blocks. Two close fingerprints agree in
     two blocks at least, so they meet under an upper node, which is a choice of
-    two blocks with their bits; lower nodes are made inside tasks.
+    two blocks with their bits; the levels below are made inside tasks.
     """
     edges = np.linspace(0, 64, most + 3).astype(int)
     blocks = [sum(1 << i for i in range(a, b)) for a, b in zip(edges, edges[1:], strict=False)]

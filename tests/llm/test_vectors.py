@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from postlens.llm import approximate_search, exact_search
 from postlens.llm.approximate_search import nearest_by_cosine
 from postlens.llm.cells import finite
 from postlens.llm.exact_search import largest_products
@@ -36,6 +37,32 @@ def test_exact_search_equals_all_pairs(spark, points):
     assert found(largest_products(table, table.where("id % 20 = 0"))) == top(points[::20] @ points.T)
 
 
+def test_levels_of_a_cover_tree(monkeypatch):
+    monkeypatch.setattr(exact_search, "LEAF", 8)
+    rng = np.random.default_rng(4)
+    points = np.floor(rng.normal(size=(12, 5))[rng.integers(0, 12, 900)] * 60 + rng.normal(size=(900, 5)) * 9)
+    points[:300] = points[0]
+    level, before, depth = [exact_search.cover_tree(points)], np.inf, 0
+    while level:
+        assert sorted(np.concatenate([n.rows for n in level])) == list(range(900))
+        centres = np.stack([n.centre for n in level])
+        for node in level:
+            assert np.sqrt(((points[node.rows] - node.centre) ** 2).sum(1)).max() == node.radius
+            assert not node.children or any((c.centre == node.centre).all() for c in node.children)
+        # The level covers all rows within a distance that its own points keep from each other.
+        covered = np.sqrt(((points[:, None] - centres[None]) ** 2).sum(2)).min(1).max()
+        apart = np.sqrt(((centres[:, None] - centres[None]) ** 2).sum(2))[~np.eye(len(level), dtype=bool)]
+        assert covered < before and (len(level) == 1 or apart.min() >= covered - 1e-6)
+        level, before, depth = [c for n in level for c in n.children], covered, depth + 1
+    assert depth > 4
+    assert not exact_search.cover_tree(np.ones((500, 3))).children
+
+
+def test_bounds_tighten_while_a_list_is_scanned(spark, points, monkeypatch):
+    monkeypatch.setattr(approximate_search, "BLOCK_ROWS", 7)
+    test_approximate_search_finds_most(spark, points)
+
+
 def test_approximate_search_finds_most(spark, points):
     table = spark.createDataFrame([(i, [float(x) for x in p]) for i, p in enumerate(points)], "id long, vector array<double>")
     unit = points / np.linalg.norm(points, axis=1, keepdims=True)
