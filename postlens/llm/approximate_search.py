Nearest vectors by cosine: scan a list for many queries at once

Symptom: nearest_by_cosine spent 1147 CPU seconds per GB of vectors, more than half of it in Python, on a 0.02 GB table.
Evidence: The stage that searches the lists took 14 of the task seconds. It went through every pair of a query and a list on its own, with many small array operations for each.
Fix: A block of candidates is now compared with 32 queries at once by matrix products. Candidates are still given up from partial distances, each query's bound still tightens after every block, and only one block at a time is held rotated.
Effect: at 0.6 GB of input CPU 226 -> 219 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 2852 -> 910 s, shuffle 1.66 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 1.74 -> 1.74 GB, longest task 175 -> 34 s, peak JVM execution memory of a task 187 -> 187 MB; with hot keys, at 0.6 GB of input CPU 186 -> 202 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -21,6 +21,9 @@ CONFIDENCE = 2.1
 # Candidates of a list that are judged by one bound; what they bring tightens the next one.
 BLOCK_ROWS = 1024
 
+# Queries that are compared with those candidates at once.
+BLOCK_QUERIES = 32
+
 
 def rotation(width: int, seed: int = 11) -> np.ndarray:
     """A random rotation, which spreads every difference evenly over the columns."""
@@ -33,25 +36,29 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.sqrt((scaled**2).sum(1, keepdims=True))
 
 
-def scan_list(query: np.ndarray, points: np.ndarray, worst: float) -> np.ndarray:
-    """Rows of ``points`` that may lie within the squared distance ``worst`` of ``query``.
+def scan_list(queries: np.ndarray, points: np.ndarray, worst: np.ndarray) -> np.ndarray:
+    """Which ``points`` (columns) may lie within the squared distance ``worst`` of each query (rows).
 
     After each block of columns the distance so far, scaled up to all columns,
     estimates the whole one. Candidates for which it is too large to be chance
-    are given up.
+    are given up, and points that every query gave up are left out of what follows.
     """
     width = points.shape[1]
-    rows, partial = np.arange(len(points)), np.zeros(len(points))
+    rows, partial = np.arange(len(points)), np.zeros((len(queries), len(points)))
+    near = np.ones(partial.shape, bool)
     for start in range(0, width, COLUMNS):
         end = min(width, start + COLUMNS)
-        apart = points[rows, start:end] - query[start:end]
-        partial = partial + np.einsum("ij,ij->i", apart, apart)
+        asked, part = queries[:, start:end], points[rows, start:end]
+        partial -= 2 * asked @ part.T
+        partial += (asked**2).sum(1)[:, None] + (part**2).sum(1)
         slack = (1 + CONFIDENCE / np.sqrt(end)) ** 2 if end < width else 1 + 1e-9
-        open_still = partial * (width / end) <= worst * slack
-        rows, partial = rows[open_still], partial[open_still]
+        near[:, rows] &= partial <= (worst * slack * end / width)[:, None]
+        wanted = near[:, rows].any(0)
+        if not wanted.all():
+            rows, partial = rows[wanted], partial[:, wanted]
         if not len(rows):
             break
-    return rows
+    return near
 
 
 def nearest_by_cosine(vectors: DataFrame, queries: DataFrame, k: int = 5, lists: int = LISTS, probes: int = PROBES) -> DataFrame:
@@ -94,14 +101,19 @@ def nearest_by_cosine(vectors: DataFrame, queries: DataFrame, k: int = 5, lists:
         best = Best(query_ids, k, np.full(len(query_ids), -np.inf))
         turn = rotation(points.shape[1])
         points, queries = unit(points), unit(queries)
-        turned, asked = points @ turn, queries @ turn
-        for i in range(len(query_ids)):
-            for start in range(0, len(points), BLOCK_ROWS):
+        asked = queries @ turn
+        for start in range(0, len(points), BLOCK_ROWS):
+            block = points[start : start + BLOCK_ROWS]
+            turned = block @ turn
+            for first in range(0, len(queries), BLOCK_QUERIES):
+                some = np.arange(first, min(first + BLOCK_QUERIES, len(queries)))
                 # The squared distance of unit vectors is 2 - 2 cosine.
-                least = max(floor[i], best.worst[i] - 1e-9)
-                rows = start + scan_list(asked[i], turned[start : start + BLOCK_ROWS], 2 - 2 * max(least, -1.0) if np.isfinite(least) else np.inf)
-                if len(rows):
-                    best.offer(np.array([i]), ids[rows], (points[rows] * queries[i]).sum(1)[None])
+                least = np.maximum(floor[some], best.worst[some] - 1e-9)
+                near = scan_list(asked[some], turned, np.where(np.isfinite(least), 2 - 2 * np.maximum(least, -1.0), np.inf))
+                scores = np.full(near.shape, -np.inf)
+                for i in np.flatnonzero(near.any(1)):
+                    scores[i, near[i]] = (block[near[i]] * queries[first + i]).sum(1)
+                best.offer(some, ids[start : start + BLOCK_ROWS], scores)
         return best.found()
 
     return search_cells(vectors, queries, k, unit, visits, search, lists, known)

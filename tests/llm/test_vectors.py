@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from postlens.llm import approximate_search, exact_search
-from postlens.llm.approximate_search import nearest_by_cosine
+from postlens.llm.approximate_search import nearest_by_cosine, scan_list
 from postlens.llm.cells import finite
 from postlens.llm.exact_search import largest_products
 
@@ -63,6 +63,23 @@ def test_bounds_tighten_while_a_list_is_scanned(spark, points, monkeypatch):
     test_approximate_search_finds_most(spark, points)
 
 
+def test_a_list_is_scanned_for_many_queries_at_once():
+    rng = np.random.default_rng(6)
+    points = rng.normal(size=(300, 50))
+    points[:40] = points[0]
+    queries = np.vstack([points[:3], rng.normal(size=(9, 50))])
+    apart = ((queries[:, None] - points[None]) ** 2).sum(2)
+    worst = np.array([1e-9, np.inf, 60, *np.sort(apart[3:], 1)[:, 20]])
+    near = scan_list(queries, points, worst)
+    assert near[0, :40].all() and near[0].sum() == 40 and near[1].all()
+    # All that stay lie near enough, and few of those that do are given up.
+    inside = apart <= worst[:, None] * (1 + 1e-8)
+    assert not (near & ~inside).any() and near.sum() > 0.9 * inside.sum()
+    for i in range(len(queries)):
+        assert (scan_list(queries[i : i + 1], points, worst[i : i + 1])[0] == near[i]).all()
+    assert not scan_list(queries, points, np.full(12, -1.0)).any() and scan_list(queries, points[:0], worst).shape == (12, 0)
+
+
 def test_approximate_search_finds_most(spark, points):
     table = spark.createDataFrame([(i, [float(x) for x in p]) for i, p in enumerate(points)], "id long, vector array<double>")
     unit = points / np.linalg.norm(points, axis=1, keepdims=True)
