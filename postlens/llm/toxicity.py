@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterable
-from itertools import chain
+from itertools import chain, pairwise
 from zlib import crc32
 
 import numpy as np
@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.llm.texts import Remembered, fitting_sample, is_held_out, map_texts, text_function
+from postlens.llm.texts import Remembered, fitting_sample, is_held_out, map_texts, numbered_words, text_function
 from postlens.runtime import materialize
 from postlens.sources.tables import read_table
 
@@ -33,6 +33,9 @@ LONGEST_WORD = 40
 PIECES = (2, 5)
 _PART = re.compile(r"[^\W_]+")
 
+# Letters of a word's beginnings that count as features.
+STEMS = (4, 5, 6, 7)
+
 _AROUND = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum())
 
 
@@ -48,13 +51,20 @@ def text_words(text: str | None) -> list[str]:
     return found
 
 
+def word_core(word: str) -> str:
+    """A word in lower case without the marks around it."""
+    return word.strip(_AROUND).lower()
+
+
 def word_features(word: str) -> tuple[int, ...]:
     """Codes of a word and of its beginnings, as inflected words share a stem."""
-    core = word.strip(_AROUND).lower()
+    core = word_core(word)
     if not core:
         return ()
-    whole = core.encode("utf-8", "surrogatepass")
-    return tuple(crc32(core[:n].encode("utf-8", "surrogatepass"), n) for n in (4, 5, 6, 7) if len(core) > n) + (crc32(whole),)
+    whole, length = core.encode("utf-8", "surrogatepass"), len(core)
+    if length == len(whole):  # each letter is one byte
+        return (*[crc32(whole[:n], n) for n in STEMS if length > n], crc32(whole))
+    return (*[crc32(core[:n].encode("utf-8", "surrogatepass"), n) for n in STEMS if length > n], crc32(whole))
 
 
 def text_features(codes: Iterable[int]) -> list[int]:
@@ -75,13 +85,30 @@ class ToxicityModel:
 
     def scorer(self):
         known = {abs(c) for c in self.weights}
-        found = Remembered(lambda word: tuple(c for c in word_features(word) if c in known))
+
+        def known_features(core: str) -> tuple[int, ...]:
+            features = word_features(core)
+            return () if known.isdisjoint(features) else tuple(c for c in features if c in known)
+
+        found = Remembered(known_features, 100_000)
+
+        def codes_of(word: str) -> tuple[int, ...]:
+            if len(word) <= LONGEST_WORD:
+                return found[word_core(word)]
+            # Long runs are remembered by their parts alone, which bounds the memory.
+            return tuple(chain.from_iterable(found[word_core(part)] for part in text_words(word)))
 
         def score(texts: list[str | None]) -> list[float]:
             found.trim()
+            words, word, lengths = numbered_words(texts)
+            codes = list(map(codes_of, words))
+            # Few words have a known code, and only they count.
+            telling = np.flatnonzero(np.fromiter(map(bool, codes), bool, len(codes))[word])
+            ends = np.searchsorted(telling, np.cumsum(lengths)).tolist()
+            telling = word[telling].tolist()
             scores = []
-            for text in texts:
-                features = text_features(chain.from_iterable(map(found.__getitem__, text_words(text))))
+            for start, end in pairwise([0, *ends]):
+                features = text_features(chain.from_iterable(map(codes.__getitem__, telling[start:end])))
                 logit = self.bias + sum(self.weights.get(f, 0.0) for f in features)
                 scores.append(float(1 / (1 + np.exp(-np.clip(logit, -30, 30)))))
             return scores

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from postlens.llm import language
+from postlens.llm import language, toxicity
 from postlens.llm.language import fit_languages, identify_languages
 from postlens.llm.licenses import Automaton, scan_licenses, split_words
 from postlens.llm.mixing import mix_sources, mixing_plan
@@ -21,7 +21,7 @@ from postlens.llm.pii import find_personal_data, mask_personal_data, pattern_spa
 from postlens.llm.quality import fit_quality, score_quality, spread_lines
 from postlens.llm.texts import fitting_sample, numbered_words
 from postlens.llm.tokens import word_encoder
-from postlens.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity, text_words, word_features
+from postlens.llm.toxicity import ToxicityModel, drop_toxic, fit_toxicity, score_toxicity, text_features, text_words, word_features
 
 SCHEMA = "doc_id long, text string, lang string, source string, score double, count long"
 EMPTY_LABELS = "doc_id long, quality int, toxic int"
@@ -230,6 +230,31 @@ def test_toxic_words_joined_by_marks_or_nothing_count():
     assert {"badwo", "ba"} <= set(text_words("badword" * 9)) and word_features("badwo")[0] == word_features("badword")[0]
 
 
+def test_toxicity_of_a_text_equals_scoring_word_by_word():
+    # Made-up words, some with marks, capitals, odd white space or no space between them.
+    words = ["badword", "(Badwords!)", "BADLY", "harmless", "été", "ÉTÉS,", "--", "a\x1fbadword", "badword" * 7, "badword,harmless," * 3, "ΌΛΟΥΣ"]
+    rng = np.random.default_rng(3)
+    texts = [None, "", " \n", *(" ".join(rng.choice(words, n)) for n in [*range(1, 7)] * 15)]
+    known = sorted({code for word in ("badword", "étés", "όλους") for code in word_features(word)})
+    codes = np.array([*known, *(-c for c in known[::2])])
+    model = ToxicityModel(codes, rng.normal(size=len(codes)), -0.5)
+    assert word_features("(Badwords!)") == tuple(crc32(b"badwords"[:n], n) for n in (4, 5, 6, 7)) + (crc32(b"badwords"),)
+    assert word_features("étés") == (crc32("étés".encode()),) and word_features("--") == ()
+    scores = model.scorer()(texts)
+    for text, score in zip(texts, scores, strict=True):
+        features = text_features(code for word in text_words(text) for code in word_features(word))
+        assert score == pytest.approx(1 / (1 + np.exp(0.5 - sum(model.weights.get(f, 0.0) for f in features))), abs=1e-12)
+    assert len(set(scores)) > 20
+
+
+def test_scoring_looks_at_each_distinct_word_once(monkeypatch):
+    seen = Counter()
+    monkeypatch.setattr(toxicity, "word_features", lambda word: seen.update([word]) or word_features(word))
+    # Made-up words.
+    ToxicityModel(np.array([1]), np.array([1.0]), 0.0).scorer()(["Badword, badword (badword) harmless", "BADWORD"] * 3)
+    assert seen == {"badword": 1, "harmless": 1}
+
+
 def test_every_language_is_learned(spark, monkeypatch):
     monkeypatch.setattr(language, "SAMPLE", 160)
     texts = [(i, chr(97 + i % 80 % 9) * 3 + " " + chr(97 + i % 80 // 9) * 4, f"l{i % 80}") for i in range(8000)]
